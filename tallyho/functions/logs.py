@@ -17,6 +17,13 @@ ACCESS_LOG_PATTERN = (
     r"(?s)\A([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})?"
     rf" ({_NS}) ({_NS}) \[(.+?)\] \"(.*?)\" ([0-9]{{3}}) ({_NS}) \"(.*?)\" \"(.*?)\"\z"
 )
+# The same line shape with quoted and bracketed fields that hold no quote (or bracket).
+# Whenever it matches, the shortest-match pattern above matches with identical groups, so
+# it serves as a fast path; other lines fall back to the full pattern.
+_FAST_PATTERN = (
+    r"\A([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})?"
+    rf" ({_NS}) ({_NS}) \[([^\]]+)\] \"([^\"]*)\" ([0-9]{{3}}) ({_NS}) \"([^\"]*)\" \"([^\"]*)\"\z"
+)
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 PARSED_COLUMNS = ("matched", "ip", "client", "user", "log_ts", "request", "status", "bytes",
@@ -30,13 +37,13 @@ _PACKED = _SEP + _SEP.join(f"${i}" for i in range(1, 10))
 
 def _groups(value: Column) -> tuple[Column, list[Column]]:
     """(matched, [group1..group9]) for a log line column."""
-    packed = F.regexp_replace(value, ACCESS_LOG_PATTERN, _PACKED)
+    fast = F.regexp_replace(value, _FAST_PATTERN, _PACKED)
+    packed = F.when(fast.startswith(_SEP), fast) \
+        .otherwise(F.regexp_replace(value, ACCESS_LOG_PATTERN, _PACKED))
     parts = F.split(packed, _SEP, -1)
-    fast_matched = packed.startswith(_SEP)
     has_sep = F.instr(value, _SEP) > 0
-    slow_matched = value.rlike(ACCESS_LOG_PATTERN)
     matched = F.when(value.isNull(), F.lit(False)) \
-        .when(has_sep, slow_matched).otherwise(fast_matched)
+        .when(has_sep, value.rlike(ACCESS_LOG_PATTERN)).otherwise(packed.startswith(_SEP))
     groups = []
     for i in range(1, 10):
         slow = F.regexp_extract(value, ACCESS_LOG_PATTERN, i)
@@ -44,6 +51,12 @@ def _groups(value: Column) -> tuple[Column, list[Column]]:
     return matched, groups
 
 
+def matches_access_log(value: Column) -> Column:
+    """True when the whole line has the access-log shape (one regex evaluation)."""
+    return F.coalesce(value.rlike(_FAST_PATTERN) | value.rlike(ACCESS_LOG_PATTERN),
+                      F.lit(False))
+
+
 def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``matched`` and the typed fields of each log line; all fields are NULL when the
     line does not match. Input columns pass through."""

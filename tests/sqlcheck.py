@@ -20,7 +20,7 @@ def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -53,8 +53,7 @@ def _key(row):
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    pdf = pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns)
-    return list(df.columns), _rows(pdf)
+    return list(df.columns), [tuple(_norm_value(x) for x in r) for r in df.collect()]
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
