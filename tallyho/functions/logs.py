@@ -35,13 +35,24 @@ _SEP = "\u0001"
 _PACKED = _SEP + _SEP.join(f"${i}" for i in range(1, 10))
 
 
-def _groups(value: Column) -> tuple[Column, list[Column]]:
-    """(matched, [group1..group9]) for a log line column."""
-    fast = F.regexp_replace(value, _FAST_PATTERN, _PACKED)
+def _fast_packed(lines: DataFrame, value: Column) -> DataFrame:
+    """Add ``_fast``: the fast pattern's packed groups (or the line unchanged).
+
+    It is produced by a one-element ``explode`` so that Spark evaluates the regex once per
+    row and cannot inline it into predicates pushed further down: filters on parsed fields
+    stay above this step instead of re-running the regex (possibly in a scan task that
+    has not been spread over the cluster yet).
+    """
+    return lines.select("*", F.explode(F.array(F.regexp_replace(value, _FAST_PATTERN, _PACKED)))
+                        .alias("_fast"))
+
+
+def _groups(value: Column, fast: Column) -> tuple[Column, list[Column]]:
+    """(matched, [group1..group9]) for a log line column and its fast packed form."""
+    has_sep = F.instr(value, _SEP) > 0
     packed = F.when(fast.startswith(_SEP), fast) \
         .otherwise(F.regexp_replace(value, ACCESS_LOG_PATTERN, _PACKED))
     parts = F.split(packed, _SEP, -1)
-    has_sep = F.instr(value, _SEP) > 0
     matched = F.when(value.isNull(), F.lit(False)) \
         .when(has_sep, value.rlike(ACCESS_LOG_PATTERN)).otherwise(packed.startswith(_SEP))
     groups = []
@@ -52,7 +63,7 @@ def _groups(value: Column) -> tuple[Column, list[Column]]:
 
 
 def matches_access_log(value: Column) -> Column:
-    """True when the whole line has the access-log shape (one regex evaluation)."""
+    """True when the whole line has the access-log shape."""
     return F.coalesce(value.rlike(_FAST_PATTERN) | value.rlike(ACCESS_LOG_PATTERN),
                       F.lit(False))
 
@@ -61,13 +72,13 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``matched`` and the typed fields of each log line; all fields are NULL when the
     line does not match. Input columns pass through."""
     value = F.col(value_col)
-    matched, g = _groups(value)
-    tmp = lines.withColumn("__m", matched)
-    for i, col in enumerate(g, start=1):
-        tmp = tmp.withColumn(f"__g{i}", col)
+    base = _fast_packed(lines, value)
+    matched, g = _groups(value, F.col("_fast"))
+    tmp = base.select(*[F.col(c) for c in lines.columns], matched.alias("__m"),
+                      *[col.alias(f"__g{i}") for i, col in enumerate(g, start=1)])
     m = F.col("__m")
     gi = [F.col(f"__g{i}") for i in range(1, 10)]
-    out = tmp.select(
+    return tmp.select(
         *[F.col(c) for c in lines.columns],
         m.alias("matched"),
         F.when(m, F.nullif(gi[0], F.lit(""))).alias("ip"),
@@ -80,7 +91,6 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
         gi[7].alias("referer"),
         gi[8].alias("agent"),
     )
-    return out
 
 
 def request_tokens(request: Column) -> Column:
