@@ -34,3 +34,7 @@ def stock_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def restated_stock_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return stocks.restated_stock_days(_quotes(spark, source_dir))
+
+
+def stock_daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stocks.stock_daily_returns(_quotes(spark, source_dir))

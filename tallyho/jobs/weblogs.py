@@ -91,3 +91,7 @@ def late_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return weblogs.top_viewed_products(_logs(spark, source_dir),
                                        read_table(spark, source_dir, "products"))
+
+
+def session_duration_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weblogs.session_duration_by_hour(_logs(spark, source_dir))

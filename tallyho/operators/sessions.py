@@ -6,12 +6,12 @@ key (a crawler, or the bucket of unparseable lines) in one task. Here rows are s
 into (key, chunk) partitions, with ``chunk`` a fixed slice of time at least as long as the
 gap:
 
-1. Gaps are taken inside each (key, chunk). The first row of a chunk needs the last row
-   of the previous chunk; because chunks are at least ``gap`` long, only the adjacent
-   chunk can hold a row within ``gap``, so that row is carried in as a "ghost" row.
-2. Session starts are known per row. Rows before the first start of their chunk belong
-   to a session opened in an earlier chunk; the latest earlier start is carried forward
-   over a per-(key, chunk) table, whose size is bounded by the time span, not the rows.
+1. Gaps are taken inside each (key, chunk), the only shuffle of the rows.
+2. A per-(key, chunk) table (first and last time, latest inner start) settles whether
+   each chunk's first row starts a session: because chunks are at least ``gap`` long,
+   only the adjacent chunk can hold a row within ``gap``. The latest session start of
+   earlier chunks is carried forward over the same table, whose size is bounded by the
+   time span per key, not by the rows, and joined back.
 3. Session length and last time are plain aggregates (partial aggregation map-side).
    The first ``max_clicks`` values come from a ``row_number() <= n`` filter, which Spark
    limits per task before the shuffle, so a giant session ships at most n rows per task.
@@ -32,6 +32,8 @@ def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap: str |
     """``events`` plus ``session_start``: the time of the first row of the row's session.
 
     ``key`` may be NULL (a key of its own). ``order`` breaks ties between equal times.
+    Rows are shuffled once, by (key, chunk); everything else runs on the per-(key, chunk)
+    table.
     """
     gap_us = seconds(gap) * _US
     chunk_us = max(seconds(chunk) * _US, gap_us)
@@ -40,35 +42,36 @@ def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap: str |
             .withColumn(kn, F.col(key).isNull())
             .withColumn(kv, F.coalesce(F.col(key).cast("string"), F.lit("")))
             .withColumn("_us", F.unix_micros(F.col(ts)))
-            .withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_us)).cast("bigint"))
-            .withColumn("_ghost", F.lit(False)))
-    last_in_chunk = (base.groupBy(kn, kv, "_chunk").agg(F.max("_us").alias("_us"))
-                     .withColumn("_chunk", F.col("_chunk") + 1))
-    carried = (kn, kv, "_chunk", "_us", "_ghost")
-    others = [f for f in base.schema.fields if f.name not in carried]
-    ghost_rows = last_in_chunk.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in others],
-        kn, kv, "_chunk", "_us", F.lit(True).alias("_ghost"))
-    both = base.unionByName(ghost_rows)
-    local = Window.partitionBy(kn, kv, "_chunk").orderBy("_us", F.col("_ghost").desc(), order)
-    prev = F.lag("_us").over(local)
-    flagged = (both.withColumn("_prev", prev)
-               .where(~F.col("_ghost"))
-               .withColumn("_start", F.col("_prev").isNull()
-                           | (F.col("_us") - F.col("_prev") > F.lit(gap_us))))
+            .withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_us)).cast("bigint")))
+    local = Window.partitionBy(kn, kv, "_chunk").orderBy("_us", order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = flagged.withColumn(
-        "_local_start", F.max(F.when(F.col("_start"), F.col("_us"))).over(running))
-    per_chunk = (with_local.groupBy(kn, kv, "_chunk")
-                 .agg(F.max(F.when(F.col("_start"), F.col("_us"))).alias("_chunk_last_start")))
-    earlier = Window.partitionBy(kn, kv).orderBy("_chunk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(kn, kv, "_chunk",
-                             F.max("_chunk_last_start").over(earlier).alias("_carry"))
-    joined = with_local.join(carry, [kn, kv, "_chunk"], "left")
-    start_us = F.coalesce(F.col("_local_start"), F.col("_carry"))
+    prev = F.lag("_us").over(local)
+    # starts decided inside the chunk (the chunk's first row is settled below)
+    inner_start = F.when(prev.isNotNull() & (F.col("_us") - prev > F.lit(gap_us)),
+                         F.col("_us"))
+    rows = (base.withColumn("_inner_start", inner_start)
+            .withColumn("_local_start", F.max("_inner_start").over(running)))
+    per_chunk = (rows.groupBy(kn, kv, "_chunk")
+                 .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+                      F.max("_inner_start").alias("_last_inner")))
+    by_key = Window.partitionBy(kn, kv).orderBy("_chunk")
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    # only the adjacent chunk can hold a row within the gap: chunks are >= gap long
+    prev_last = F.when(F.lag("_chunk").over(by_key) == F.col("_chunk") - 1,
+                       F.lag("_last").over(by_key))
+    chunks = per_chunk.withColumn(
+        "_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_us)))
+    chunks = chunks.withColumn(
+        "_chunk_last_start",
+        F.coalesce(F.col("_last_inner"), F.when(F.col("_first_starts"), F.col("_first"))))
+    chunks = chunks.select(kn, kv, "_chunk", "_first", "_first_starts",
+                           F.max("_chunk_last_start").over(earlier).alias("_carry"))
+    joined = rows.join(chunks, [kn, kv, "_chunk"], "left")
+    start_us = F.coalesce(F.col("_local_start"),
+                          F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
     return joined.withColumn("session_start", F.timestamp_micros(start_us)).drop(
-        kn, kv, "_us", "_chunk", "_ghost", "_prev", "_start", "_local_start", "_carry")
+        kn, kv, "_us", "_chunk", "_inner_start", "_local_start", "_first", "_first_starts",
+        "_carry")
 
 
 def sessionize(events: DataFrame, key: str, ts: str, order: str, value: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
-from tallyho.sources.delimited import to_delimited_lines
+from tallyho.sources.delimited import delimited_line
 
 PRODUCT_LINE_COLUMNS = ("product_id", "product_category_id", "product_name",
                         "product_description", "product_price", "product_image")
@@ -26,10 +26,8 @@ def keyed_lines(df: DataFrame, key_col: str, columns: tuple[str, ...], sep: str
                 ) -> DataFrame:
     """``key, value``: the key column as bigint and the row rendered as one delimited
     line (NULLs as empty fields, no quoting, so text may hold the delimiter)."""
-    line = to_delimited_lines(df.select(*columns), sep).columns[0]
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
     return df.select(F.col(key_col).cast("bigint").alias("key"),
-                     F.concat_ws(sep, *parts).alias(line))
+                     delimited_line(columns, sep).alias("value"))
 
 
 def product_lines(products: DataFrame) -> DataFrame:

@@ -89,6 +89,27 @@ def restated_stock_days(quotes: DataFrame) -> DataFrame:
             .where(F.col("lines") > 1))
 
 
+def stock_daily_returns(quotes: DataFrame) -> DataFrame:
+    """Close-to-close change per ticker and trading day.
+
+    A restated day keeps its latest line (largest ``line_id``), the feed's correction.
+    ``prev_close`` is the close of the ticker's previous trading day in the feed; the
+    first day of a ticker has NULL change. The window runs per ticker over at most one
+    row per trading day.
+    """
+    from pyspark.sql import Window
+    latest = Window.partitionBy("ticker", "trade_date").orderBy(F.desc("line_id"))
+    daily = (quotes.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+             .select("ticker", "trade_date", "close"))
+    prev = F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    out = daily.withColumn("prev_close", prev)
+    return out.select("ticker", "trade_date", "close", "prev_close",
+                      (F.col("close") - F.col("prev_close")).alias("change"),
+                      F.when(F.col("prev_close") != 0,
+                             (F.col("close") - F.col("prev_close")) / F.col("prev_close"))
+                      .alias("change_ratio"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 _VALID_CTE = r"""
@@ -153,3 +174,15 @@ SELECT ticker, trade_date, count(*) AS lines, count(DISTINCT volume) AS distinct
        min(line_id) AS first_line_id, max(line_id) AS last_line_id
 FROM v GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+STOCK_DAILY_RETURNS_SQL = _VALID_CTE + """
+, d AS (
+  SELECT ticker, trade_date, close FROM (
+    SELECT ticker, trade_date, close,
+           row_number() OVER (PARTITION BY ticker, trade_date ORDER BY line_id DESC) AS r
+    FROM v) WHERE r = 1
+)
+SELECT ticker, trade_date, close, prev_close, close - prev_close AS change,
+       CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close END AS change_ratio
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close FROM d)
+"""

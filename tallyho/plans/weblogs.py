@@ -172,6 +172,19 @@ def top_landing_pages(logs: DataFrame, gap: str = GAP, k: int = 10) -> DataFrame
     return top_k(landing, [], [F.desc("sessions"), F.asc("url")], k)
 
 
+def session_duration_by_hour(logs: DataFrame, gap: str = GAP) -> DataFrame:
+    """Per UTC hour of session start: sessions, mean and longest duration in seconds
+    (last minus first hit) and mean hits per session; a view of how the idle rule cuts
+    visits through the day."""
+    s = clickstream_sessions(logs, gap, 1)
+    duration = seconds_between(F.col("last_seen"), F.col("session_start"))
+    return (s.groupBy(F.date_trunc("hour", "session_start").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.avg(duration).alias("avg_duration_seconds"),
+                 F.max(duration).alias("max_duration_seconds"),
+                 F.avg("session_length").alias("avg_hits")))
+
+
 # --------------------------------------------------------------------------- per-hour reports
 
 def status_counts_per_minute(logs: DataFrame) -> DataFrame:
@@ -462,3 +475,12 @@ SELECT day, product_id, product_name, views, rank FROM (
   GROUP BY v.day, v.product_id, p.product_name
 ) WHERE rank <= 10
 """
+
+SESSION_DURATION_BY_HOUR_SQL = _SESSIONS + """
+SELECT make_timestamp((epoch_us(session_start) // 3600000000) * 3600000000) AS hour_start,
+       count(*) AS sessions,
+       avg((epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0) AS avg_duration_seconds,
+       max((epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0) AS max_duration_seconds,
+       avg(session_length) AS avg_hits
+FROM sess GROUP BY 1
+"""

@@ -66,8 +66,12 @@ def write_rejects(bad: DataFrame, reject_path: str, on_reject: str = "report") -
     return n
 
 
+def delimited_line(columns, sep: str = ","):
+    """The columns joined by ``sep``, NULLs as empty fields, no quoting; decimals keep
+    their scale (e.g. ``5.00``)."""
+    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+
+
 def to_delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
-    """One ``value`` line per row: columns in order, NULLs as empty fields, no quoting.
-    Decimals keep their scale (e.g. ``5.00``)."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    return df.select(F.concat_ws(sep, *parts).alias("value"))
+    """One ``value`` line per row: all columns in order (see :func:`delimited_line`)."""
+    return df.select(delimited_line(df.columns, sep).alias("value"))

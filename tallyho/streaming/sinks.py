@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import threading
 import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,11 +148,3 @@ def land_posts(stream: DataFrame, table_path: str, quarantine_path: str, checkpo
 def landed_posts(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed post table (without the batch id)."""
     return read_batches(spark, table_path).select(*[f.name for f in POST_SCHEMA.fields])
-
-
-def foreach_batch_to(path: str, transform: Callable[[DataFrame, int], DataFrame]):
-    """A ``foreachBatch`` function writing ``transform(batch, batch_id)`` under
-    ``<path>/batch_id=<id>``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch, batch_id), path, batch_id)
-    return handle

@@ -73,3 +73,13 @@ def write_post_json(posts: DataFrame, path: str) -> None:
     """Write post rows as JSON lines in the format :func:`read_post_json` expects."""
     (posts.write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .option("ignoreNullFields", "false").json(path))
+
+
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Development-only stream of newline-delimited lines from a TCP socket, with the
+    receive time as ``arrival_ts``. The socket source is not replayable; production
+    pipelines read landed files or Kafka instead."""
+    return (spark.readStream.format("socket").option("host", host).option("port", port)
+            .option("includeTimestamp", True).load()
+            .select(F.lit(None).cast("bigint").alias("seq"),
+                    F.col("timestamp").alias("arrival_ts"), "value"))

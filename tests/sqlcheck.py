@@ -41,13 +41,6 @@ def _norm_value(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(x) for x in rec))
-    return out
-
-
 def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 

@@ -161,3 +161,55 @@ def test_post_length_stats_stream_keeps_running_totals(spark):
     want = post_plans.post_length_stats(table).where(F.col("interval_start") <= last)
     assert got.count() > 50
     _same(got.select(*want.columns), want)
+
+
+def test_trending_hashtags_from_json_stream_matches_batch(spark):
+    from tallyho.streaming.sources import read_post_json, write_post_json
+
+    root = scratch()
+    rnd = random.Random(11)
+    posts, t = [], BASE
+    tags = ["#a", "#A", "#a,", "#", "#launchday", "#b", "x#y"]
+    for i in range(400):
+        t = t + dt.timedelta(milliseconds=rnd.choice([200, 900, 2500]))
+        # made-up post texts
+        text = None if i % 50 == 0 else " ".join(rnd.choice(tags) for _ in range(rnd.randint(0, 4)))
+        posts.append((i, t, t, i % 9, f"@u{i % 9}", "en", text))
+    table = spark.createDataFrame(posts, POST_SCHEMA)
+    os.makedirs(f"{root}/in", exist_ok=True)
+    for part in range(3):
+        chunk = table.where((F.col("post_id") >= part * 134) & (F.col("post_id") < (part + 1) * 134))
+        write_post_json(chunk.coalesce(1), f"{root}/staging{part}")
+        for name in os.listdir(f"{root}/staging{part}"):
+            if name.endswith(".json"):
+                os.replace(f"{root}/staging{part}/{name}", f"{root}/in/{part}-{name}")
+        q = log_streams.trending_hashtags_stream(
+            read_post_json(spark, f"{root}/in", 1).drop("_corrupt_record"),
+            f"{root}/out", f"{root}/ck", width="20 seconds", slide="1 second", k=3,
+            trigger={"availableNow": True})
+        q.awaitTermination()
+    got = emitted_windows(spark, f"{root}/out")
+    hi = got.agg(F.max("window_start")).first()[0]
+    want = post_plans.trending_hashtags(table, "20 seconds", "1 second", 3) \
+        .where(F.col("window_start") <= hi)
+    assert got.count() > 100
+    _same(got.select(*want.columns), want)
+
+
+def test_error_rate_alarm_stream_matches_batch(spark):
+    root = scratch()
+    rows = _rows(600, seed=5)
+    land_parquet(spark, rows, LOG_LINE_SCHEMA, f"{root}/in", 3)
+    q = log_streams.error_rate_alarm_stream(_stream(spark, f"{root}/in"), f"{root}/out",
+                                            f"{root}/ck", width="120 seconds",
+                                            slide="1 second", min_events=10,
+                                            trigger={"availableNow": True})
+    q.awaitTermination()
+    got = emitted_windows(spark, f"{root}/out")
+    hi = got.agg(F.max("window_start")).first()[0]
+    want = weblogs.error_rate_alarm(spark.createDataFrame(rows, LOG_LINE_SCHEMA),
+                                    "120 seconds", "1 second", 10) \
+        .where(F.col("window_start") <= hi)
+    assert got.count() > 100
+    _same(got.select(*want.columns), want)
+    assert log_streams.alerts(got).count() == want.where("verdict = 'alarm'").count()
