@@ -38,13 +38,16 @@ def build_session(app_name: str = "tallyho", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` as configured for the cluster. Only when it is unset
-    (a local development session) a private scratch folder is created and registered.
+    Uses ``spark.checkpoint.dir`` as configured for the cluster. Only a local-mode
+    session without the setting gets a private scratch folder; elsewhere it is an error,
+    since a machine-local folder is not visible to other executors.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
         or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tallyho-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
