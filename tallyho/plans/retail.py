@@ -179,15 +179,23 @@ def top_selling_products_by_category(orders: DataFrame, items: DataFrame, produc
                       F.col("revenue").cast("double").alias("revenue"), "rank")
 
 
-def customer_revenue_totals(orders: DataFrame, items: DataFrame,
-                            statuses: Sequence[str] = COMPLETE_OR_CLOSED) -> DataFrame:
-    """Per customer id with at least one (order, item) pair: distinct orders and revenue."""
+def customer_revenue(orders: DataFrame, items: DataFrame,
+                     statuses: Sequence[str] = COMPLETE_OR_CLOSED) -> DataFrame:
+    """Per customer id with at least one (order, item) pair: distinct orders and exact
+    decimal revenue (NULL when every subtotal is NULL)."""
     pairs = order_item_pairs(orders, items, statuses)
     return (pairs.groupBy(F.col("order_customer_id").alias("cust_id"))
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.sum("subtotal").alias("revenue")))
 
 
+def customer_revenue_totals(orders: DataFrame, items: DataFrame,
+                            statuses: Sequence[str] = COMPLETE_OR_CLOSED) -> DataFrame:
+    """Per customer id with at least one (order, item) pair: distinct orders and revenue."""
+    return customer_revenue(orders, items, statuses) \
+        .withColumn("revenue", F.col("revenue").cast("double"))
+
+
 def top_customers_by_revenue(orders: DataFrame, items: DataFrame, accounts: DataFrame,
                              n: int = 10,
                              statuses: Sequence[str] = COMPLETE_OR_CLOSED) -> DataFrame:
@@ -196,7 +204,7 @@ def top_customers_by_revenue(orders: DataFrame, items: DataFrame, accounts: Data
     The global dense rank runs after a partial per-task limit, so only candidate rows
     reach the single final ranking task.
     """
-    totals = customer_revenue_totals(orders, items, statuses).where(F.col("revenue").isNotNull())
+    totals = customer_revenue(orders, items, statuses).where(F.col("revenue").isNotNull())
     top = dense_top_n(totals.select("cust_id", "revenue"), [], [F.desc("revenue")], n)
     names = accounts.select("cust_id", "cust_name")
     return (top.join(names, "cust_id", "left")
@@ -363,7 +371,7 @@ SELECT product_category_id, product_id, CAST(revenue AS DOUBLE) AS revenue, rank
 
 CUSTOMER_REVENUE_TOTALS_SQL = """
 SELECT o.order_customer_id AS cust_id, count(DISTINCT o.order_id) AS orders,
-       sum(i.order_item_subtotal) AS revenue
+       CAST(sum(i.order_item_subtotal) AS DOUBLE) AS revenue
 FROM shop_orders o JOIN order_items i ON i.order_item_order_id = o.order_id
 WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 GROUP BY 1
