@@ -50,9 +50,14 @@ def read_kafka_lines(spark: SparkSession, bootstrap_servers: str, topics: str,
               .option("startingOffsets", starting_offsets))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load().select(F.col("offset").alias("seq"),
-                                F.col("timestamp").alias("arrival_ts"),
-                                F.col("value").cast("string").alias("value"))
+    return kafka_records_to_lines(reader.load())
+
+
+def kafka_records_to_lines(records: DataFrame) -> DataFrame:
+    """Kafka records (``key, value`` binary, ``timestamp``, ``offset``) as log lines: the
+    value decoded as UTF-8 text, the key dropped."""
+    return records.select(F.col("offset").alias("seq"), F.col("timestamp").alias("arrival_ts"),
+                          F.decode(F.col("value"), "UTF-8").alias("value"))
 
 
 def read_post_json(spark: SparkSession, path: str,

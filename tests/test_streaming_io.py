@@ -105,3 +105,19 @@ def test_line_source_delivers_each_line_once_across_restarts(spark):
     got = spark.read.parquet(f"{root}/out")
     assert got.count() == 500
     assert sorted(map(tuple, got.collect())) == rows
+
+
+def test_kafka_records_decode_to_log_lines(spark):
+    from tallyho.plans.weblogs import department_traffic
+    from tallyho.streaming.sources import kafka_records_to_lines
+
+    t = BASE
+    # made-up Kafka records carrying log lines as UTF-8 bytes
+    lines = ['10.0.0.1 - - [14/Mar/2026:12:00:00 +0000] "GET /department/fan%20shop/products '
+             'HTTP/1.1" 200 5 "-" "x y"', "café GET /department/golf/x y z w"]
+    records = spark.createDataFrame(
+        [(b"k", v.encode("utf-8"), t, i) for i, v in enumerate(lines)],
+        "key binary, value binary, timestamp timestamp, offset bigint")
+    decoded = kafka_records_to_lines(records)
+    assert [r.value for r in decoded.orderBy("seq").collect()] == lines
+    assert [r.department for r in department_traffic(decoded).collect()] == ["fan%20shop"]
