@@ -1,7 +1,7 @@
 """Command-line runner: ``python -m tallyho.jobs NAME SOURCE_DIR OUTPUT_DIR [options]``.
 
 SOURCE_DIR holds the input tables as ``<table>.parquet``; OUTPUT_DIR receives the job's
-outputs. Most jobs write one parquet table; jobs with a required format write it:
+outputs and must not exist yet (nothing is overwritten). Most jobs write one parquet table; jobs with a required format write it:
 
 - ``daily_revenue``: comma-delimited text sorted by order date;
 - ``top_stocks_by_day`` / ``top_stocks_by_month``: tab-separated ``period, ticker, volume``;
@@ -47,7 +47,7 @@ JOBS["product_keyed_export"] = exports.product_keyed_export
 
 
 def _write_default(df, out):
-    df.write.mode("overwrite").parquet(out)
+    df.write.parquet(out)
 
 
 def run(name: str, source: str, out: str, args: argparse.Namespace) -> dict:
@@ -55,41 +55,41 @@ def run(name: str, source: str, out: str, args: argparse.Namespace) -> dict:
     report: dict = {"job": name}
     if name == "daily_revenue":
         df = JOBS[name](spark, source)
-        df.write.mode("overwrite").option("sep", ",").csv(out)
+        df.write.option("sep", ",").csv(out)
     elif name in ("top_stocks_by_day", "top_stocks_by_month"):
         df = JOBS[name](spark, source)
         df.select(F.col("period").cast("string"), "ticker", F.col("volume").cast("string")) \
-            .write.mode("overwrite").option("sep", "\t").csv(out)
+            .write.option("sep", "\t").csv(out)
     elif name == "tokenize_lines":
         toks, obs = text_plans.tokenize_lines(read_table(spark, source, "text_lines"))
-        toks.select("token").write.mode("overwrite").text(f"{out}/tokens")
+        toks.select("token").write.text(f"{out}/tokens")
         report["blank_lines"] = obs.get["blank_lines"]
     elif name == "parse_access_log":
         logs = spread(read_table(spark, source, "access_log"))
-        weblog_plans.parsed_log(logs).write.mode("overwrite").parquet(f"{out}/parsed")
-        weblog_plans.unmatched_log_lines(logs).write.mode("overwrite").parquet(f"{out}/quarantine")
+        weblog_plans.parsed_log(logs).write.parquet(f"{out}/parsed")
+        weblog_plans.unmatched_log_lines(logs).write.parquet(f"{out}/quarantine")
     elif name == "load_stock_quotes":
         stock_plans.load_stock_quotes(read_table(spark, source, "stock_lines")) \
-            .write.mode("overwrite").parquet(f"{out}/quotes")
+            .write.parquet(f"{out}/quotes")
         stock_plans.stock_line_rejects(read_table(spark, source, "stock_lines")) \
-            .write.mode("overwrite").parquet(f"{out}/quarantine")
+            .write.parquet(f"{out}/quarantine")
     elif name == "error_rate_alarm":
         windows = JOBS[name](spark, source)
-        windows.write.mode("overwrite").parquet(f"{out}/windows")
+        windows.write.parquet(f"{out}/windows")
         spark.read.parquet(f"{out}/windows").where(F.col("verdict") == "alarm") \
-            .write.mode("overwrite").parquet(f"{out}/alerts")
+            .write.parquet(f"{out}/alerts")
     elif name == "product_keyed_export":
         exports.product_keyed_export(spark, source, f"{out}/sequence")
     elif name == "retail_delimited_load":
         good, rejected = exports.order_items_delimited_load(
             spark, source, f"{out}/rejects", "fail" if args.fail_on_reject else "report")
-        good.write.mode("overwrite").parquet(f"{out}/rows")
+        good.write.parquet(f"{out}/rows")
         report["rejected_lines"] = rejected
     elif name == "customer_parallel_extract":
         options = dict(kv.split("=", 1) for kv in args.option)
         exports.customer_extract(spark, args.url, args.table, args.lower, args.upper,
                                  args.partitions, options) \
-            .write.mode("overwrite").parquet(out)
+            .write.parquet(out)
     elif name in JOBS:
         _write_default(JOBS[name](spark, source), out)
     else:

@@ -55,11 +55,12 @@ class RejectedLinesError(RuntimeError):
 
 
 def write_rejects(bad: DataFrame, reject_path: str, on_reject: str = "report") -> int:
-    """Write rejected lines (text and reason) to ``reject_path`` and count them.
+    """Write rejected lines (text and reason) to ``reject_path`` (which must not exist)
+    and count them.
 
     ``on_reject``: ``report`` returns the count; ``fail`` raises when it is not zero.
     """
-    bad.write.mode("overwrite").json(reject_path)
+    bad.write.json(reject_path)
     n = bad.sparkSession.read.schema("line string, reject_reason string").json(reject_path).count()
     if n and on_reject == "fail":
         raise RejectedLinesError(f"{n} lines rejected; see {reject_path}")

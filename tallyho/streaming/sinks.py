@@ -1,8 +1,9 @@
 """Micro-batch sinks keyed by batch id.
 
 A ``foreachBatch`` function may run again for the same batch id after a failure. Each
-sink here writes a batch's rows to ``<path>/batch_id=<id>`` with overwrite, so a replay
-replaces the earlier attempt and readers of ``<path>`` see every batch exactly once.
+sink here writes a batch's rows to ``<path>/batch_id=<id>``: a completed batch folder is
+kept as it is, an unfinished attempt is replaced, so readers of ``<path>`` see every batch
+exactly once.
 """
 
 from __future__ import annotations
@@ -22,9 +23,21 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
+def _complete(folder: str) -> bool:
+    local = folder[5:] if folder.startswith("file:") else folder
+    return "://" not in local and os.path.exists(os.path.join(local, "_SUCCESS"))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch under ``batch_id=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+    """Write one micro-batch under ``batch_id=<id>``.
+
+    A batch whose folder is already complete (replayed after its output was committed) is
+    not written again; an unfinished attempt of the same batch by this sink is replaced.
+    """
+    folder = batch_path(path, batch_id)
+    if _complete(folder):
+        return
+    df.write.mode("overwrite").format(fmt).save(folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
