@@ -100,6 +100,22 @@ def sessionize(events: DataFrame, key: str, ts: str, order: str, value: str,
                     F.transform("_clicks", lambda c: c["v"]).alias("clickstream")))
 
 
+def session_totals(events: DataFrame, key: str, ts: str, order: str, value: str,
+                   gap: str | int = "30 minutes", chunk: str | int = "1 hour") -> DataFrame:
+    """One row per session without the click list: ``key, session_start, last_seen,
+    session_length, first_value`` (``value`` of the session's first row). Everything is
+    a partial aggregate, so no per-session ordering of rows is needed."""
+    rows = assign_sessions(events.select(key, ts, order, value), key, ts, order, gap, chunk)
+    return (rows.groupBy(F.col(key).isNull().alias("_kn"),
+                         F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
+                         "session_start")
+            .agg(F.first(key, ignorenulls=True).alias(key),
+                 F.max(ts).alias("last_seen"),
+                 F.count(F.lit(1)).alias("session_length"),
+                 F.min_by(value, F.struct(F.col(ts), F.col(order))).alias("first_value"))
+            .select(key, "session_start", "last_seen", "session_length", "first_value"))
+
+
 def latest(df: DataFrame, column: str) -> Column:
     """Scalar subquery: the largest value of ``column`` (evaluated once per query)."""
     return df.agg(F.max(column)).scalar()

@@ -15,7 +15,7 @@ from tallyho.functions.logs import (
     PARSED_COLUMNS, agent_product, department_of, lenient_url, matches_access_log,
     parse_access_log, status_class, strict_url)
 from tallyho.operators.ranking import top_k
-from tallyho.operators.sessions import latest, sessionize
+from tallyho.operators.sessions import latest, session_totals, sessionize
 from tallyho.operators.sliding import seconds, sliding_sums, sliding_top_k
 
 GAP = "30 minutes"
@@ -156,9 +156,15 @@ def open_sessions_snapshot(logs: DataFrame, gap: str = GAP, max_clicks: int = 10
     return sessions.where(F.col("last_seen") >= cutoff)
 
 
+def session_summaries(logs: DataFrame, gap: str = GAP) -> DataFrame:
+    """Sessions as in :func:`clickstream_sessions` with ``first_value`` (the landing URL)
+    instead of the click list."""
+    return session_totals(session_events(logs), "ip", "arrival_ts", "seq", "url", gap)
+
+
 def sessions_per_client(logs: DataFrame, gap: str = GAP) -> DataFrame:
     """Per key: sessions, total hits and the longest session."""
-    return (clickstream_sessions(logs, gap).groupBy("ip")
+    return (session_summaries(logs, gap).groupBy("ip")
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.sum("session_length").alias("hits"),
                  F.max("session_length").alias("longest_session")))
@@ -166,8 +172,8 @@ def sessions_per_client(logs: DataFrame, gap: str = GAP) -> DataFrame:
 
 def top_landing_pages(logs: DataFrame, gap: str = GAP, k: int = 10) -> DataFrame:
     """The ``k`` URLs that most often open a session."""
-    landing = (clickstream_sessions(logs, gap, 1)
-               .groupBy(F.get(F.col("clickstream"), 0).alias("url"))
+    landing = (session_summaries(logs, gap)
+               .groupBy(F.col("first_value").alias("url"))
                .agg(F.count(F.lit(1)).alias("sessions")))
     return top_k(landing, [], [F.desc("sessions"), F.asc("url")], k)
 
@@ -176,7 +182,7 @@ def session_duration_by_hour(logs: DataFrame, gap: str = GAP) -> DataFrame:
     """Per UTC hour of session start: sessions, mean and longest duration in seconds
     (last minus first hit) and mean hits per session; a view of how the idle rule cuts
     visits through the day."""
-    s = clickstream_sessions(logs, gap, 1)
+    s = session_summaries(logs, gap)
     duration = seconds_between(F.col("last_seen"), F.col("session_start"))
     return (s.groupBy(F.date_trunc("hour", "session_start").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("sessions"),
