@@ -139,9 +139,35 @@ WITH s AS (
 
 LOAD_STOCK_QUOTES_SQL = _VALID_CTE + "SELECT * FROM v"
 
-STOCK_LINE_REJECTS_SQL = _VALID_CTE + """
-SELECT line_id, source_file, value FROM stock_lines
-WHERE line_id NOT IN (SELECT line_id FROM v)
+STOCK_LINE_REJECTS_SQL = r"""
+WITH s AS (
+  SELECT line_id, source_file, value, regexp_replace(value, '\r$', '') AS clean,
+         string_split(regexp_replace(value, '\r$', ''), ',') AS f
+  FROM stock_lines
+), c AS (
+  SELECT *,
+    CASE WHEN len(f) = 7 AND regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE) END AS d,
+    len(f) = 7
+      AND regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?')
+      AND regexp_full_match(f[4], '[+-]?[0-9]+(\.[0-9]+)?')
+      AND regexp_full_match(f[5], '[+-]?[0-9]+(\.[0-9]+)?')
+      AND regexp_full_match(f[6], '[+-]?[0-9]+(\.[0-9]+)?') AS prices_ok,
+    CASE WHEN len(f) = 7 AND regexp_full_match(f[7], '[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END
+      AS vol
+  FROM s
+), r AS (
+  SELECT line_id, source_file, value,
+    CASE WHEN clean = '' THEN 'blank line'
+         WHEN len(f) <> 7 THEN 'wrong field count'
+         WHEN f[1] = '' OR regexp_matches(f[1], '[ \t\n\x0B\f\r]') THEN 'bad ticker'
+         WHEN d IS NULL AND lower(f[1]) = 'ticker' THEN 'header'
+         WHEN d IS NULL THEN 'bad date'
+         WHEN NOT prices_ok THEN 'bad price'
+         WHEN vol IS NULL THEN 'bad volume' END AS reason
+  FROM c
+)
+SELECT line_id, source_file, value, reason FROM r WHERE reason IS NOT NULL
 """
 
 TOP_STOCKS_BY_DAY_SQL = _VALID_CTE + """

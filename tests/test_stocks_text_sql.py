@@ -36,7 +36,7 @@ def test_rejects_match_sql_and_partition_the_feed(spark, data_root, folder):
     source = f"{data_root}/{folder}"
     con = duck_connection(source)
     rejects = stock_jobs.stock_line_rejects(spark, source)
-    assert_same(rejects.drop("reason"), con, stock_plans.STOCK_LINE_REJECTS_SQL)
+    assert_same(rejects, con, stock_plans.STOCK_LINE_REJECTS_SQL)
     quotes = stock_jobs.load_stock_quotes(spark, source)
     total = con.execute("select count(*) from stock_lines").fetchall()[0][0]
     assert rejects.count() + quotes.count() == total
