@@ -34,3 +34,18 @@ def epoch_seconds(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with microsecond fractions kept."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def utc_floor(ts: Column, unit_seconds: int) -> Column:
+    """``ts`` truncated to a multiple of ``unit_seconds`` since the epoch (UTC hour,
+    minute, ...), independent of the session time zone."""
+    us = F.unix_micros(ts)
+    step = F.lit(unit_seconds * 1_000_000)
+    return F.timestamp_micros(us - F.pmod(us, step))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``, independent of the session time zone."""
+    us = F.unix_micros(ts)
+    day = F.lit(86_400 * 1_000_000)
+    return F.date_from_unix_date(((us - F.pmod(us, day)) / day).cast("int"))

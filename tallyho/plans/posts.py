@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.dates import seconds_between
+from tallyho.functions.dates import seconds_between, utc_date, utc_floor
 from tallyho.functions.text import hashtags, utf16_length
 from tallyho.operators.ranking import top_k
 from tallyho.operators.running import running_aggregates
@@ -61,13 +61,13 @@ def post_length_stats(posts: DataFrame, interval: str = "1 second") -> DataFrame
 def hashtag_counts_per_hour(posts: DataFrame) -> DataFrame:
     """Hashtag occurrences per UTC hour of ``created_at``."""
     return (hashtag_rows(posts, "created_at")
-            .groupBy(F.date_trunc("hour", "created_at").alias("hour_start"), "hashtag")
+            .groupBy(utc_floor(F.col("created_at"), 3600).alias("hour_start"), "hashtag")
             .agg(F.count(F.lit(1)).alias("hits")))
 
 
 def post_volume_per_minute(posts: DataFrame) -> DataFrame:
     """Posts and UTF-16 characters per UTC minute of ``created_at``."""
-    return (posts.groupBy(F.date_trunc("minute", "created_at").alias("minute"))
+    return (posts.groupBy(utc_floor(F.col("created_at"), 60).alias("minute"))
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.sum(utf16_length(F.col("text"))).cast("bigint").alias("chars")))
 
@@ -82,7 +82,7 @@ def posts_by_language(posts: DataFrame) -> DataFrame:
 def approx_distinct_authors_per_hour(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per UTC hour of ``created_at``
     (1% relative standard deviation, so a 5% bound holds at five deviations)."""
-    return (posts.groupBy(F.date_trunc("hour", "created_at").alias("hour_start"))
+    return (posts.groupBy(utc_floor(F.col("created_at"), 3600).alias("hour_start"))
             .agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("authors")))
 
 
@@ -96,7 +96,7 @@ def late_posts(posts: DataFrame, threshold_s: int = 60) -> DataFrame:
 def top_hashtags_daily(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most used hashtags per UTC day of ``created_at``."""
     counts = (hashtag_rows(posts, "created_at")
-              .groupBy(F.to_date("created_at").alias("day"), "hashtag")
+              .groupBy(utc_date(F.col("created_at")).alias("day"), "hashtag")
               .agg(F.count(F.lit(1)).alias("hits")))
     return top_k(counts, ["day"], [F.desc("hits"), F.asc("hashtag")], k)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.dates import seconds_between
+from tallyho.functions.dates import seconds_between, utc_date, utc_floor
 from tallyho.functions.logs import (
     PARSED_COLUMNS, agent_product, department_of, lenient_url, matches_access_log,
     parse_access_log, status_class, strict_url)
@@ -184,7 +184,7 @@ def session_duration_by_hour(logs: DataFrame, gap: str = GAP) -> DataFrame:
     visits through the day."""
     s = session_summaries(logs, gap)
     duration = seconds_between(F.col("last_seen"), F.col("session_start"))
-    return (s.groupBy(F.date_trunc("hour", "session_start").alias("hour_start"))
+    return (s.groupBy(utc_floor(F.col("session_start"), 3600).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.avg(duration).alias("avg_duration_seconds"),
                  F.max(duration).alias("max_duration_seconds"),
@@ -196,7 +196,7 @@ def session_duration_by_hour(logs: DataFrame, gap: str = GAP) -> DataFrame:
 def status_counts_per_minute(logs: DataFrame) -> DataFrame:
     """Responses per (UTC minute of logged time, status)."""
     p = parsed_log(logs).where(F.col("matched") & F.col("log_ts").isNotNull())
-    return (p.groupBy(F.date_trunc("minute", "log_ts").alias("minute"), "status")
+    return (p.groupBy(utc_floor(F.col("log_ts"), 60).alias("minute"), "status")
             .agg(F.count(F.lit(1)).alias("hits")))
 
 
@@ -210,7 +210,7 @@ def top_failing_urls(logs: DataFrame, k: int = 10) -> DataFrame:
 
 def _client_rows(logs: DataFrame) -> DataFrame:
     return (parsed_log(logs).where(F.col("matched") & F.col("ip").isNotNull())
-            .select(F.date_trunc("hour", "arrival_ts").alias("hour_start"), "ip"))
+            .select(utc_floor(F.col("arrival_ts"), 3600).alias("hour_start"), "ip"))
 
 
 def top_clients_per_hour(logs: DataFrame, k: int = 5) -> DataFrame:
@@ -248,7 +248,7 @@ def top_viewed_products(logs: DataFrame, products: DataFrame, k: int = 10) -> Da
     """The ``k`` most viewed catalogue products per day of arrival (2xx product pages)."""
     p = parsed_log(logs).where(F.col("matched") & F.col("status").between(200, 299))
     url = strict_url(F.col("matched"), F.col("request"))
-    views = (p.select(F.to_date("arrival_ts").alias("day"), url.alias("url"))
+    views = (p.select(utc_date(F.col("arrival_ts")).alias("day"), url.alias("url"))
              .where(F.col("url").rlike("^/product/[0-9]+$"))
              .select("day", F.substring("url", 10, 1000).try_cast("bigint").alias("product_id"))
              .where(F.col("product_id").isNotNull())

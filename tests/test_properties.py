@@ -87,3 +87,20 @@ def test_replayed_batch_is_written_once(spark):
     write_batch(first, f"{root}/out", 7)
     write_batch(spark.createDataFrame([(1,), (2,), (3,)], "x int"), f"{root}/out", 7)
     assert sorted(r.x for r in read_batches(spark, f"{root}/out").collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("name", ["unique_clients_per_hour", "status_counts_per_minute",
+                                  "top_viewed_products", "session_duration_by_hour"])
+def test_hour_and_day_buckets_are_utc_whatever_the_session_zone(spark, sf001, name):
+    from tallyho.jobs import posts, weblogs as weblog_jobs
+
+    job = getattr(weblog_jobs, name)
+    utc = _sorted(job(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = _sorted(job(spark, sf001))
+        tags = _sorted(posts.top_hashtags_daily(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
+    assert tags == _sorted(posts.top_hashtags_daily(spark, sf001))
