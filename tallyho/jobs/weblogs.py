@@ -95,3 +95,7 @@ def top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_duration_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return weblogs.session_duration_by_hour(_logs(spark, source_dir))
+
+
+def client_share_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weblogs.client_share_per_hour(_logs(spark, source_dir))

@@ -219,6 +219,23 @@ def top_clients_per_hour(logs: DataFrame, k: int = 5) -> DataFrame:
     return top_k(hits, ["hour_start"], [F.desc("hits"), F.asc("ip")], k)
 
 
+def client_share_per_hour(logs: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Per UTC hour of arrival, client addresses sending at least ``min_share`` of the
+    hour's parsed requests (crawlers and other heavy clients), with their requests,
+    bytes and share. Per-(hour, ip) counts are partial aggregates; the hour totals are one
+    row per hour."""
+    p = (parsed_log(logs).where(F.col("matched") & F.col("ip").isNotNull())
+         .select(utc_floor(F.col("arrival_ts"), 3600).alias("hour_start"), "ip", "bytes"))
+    per_client = (p.groupBy("hour_start", "ip")
+                  .agg(F.count(F.lit(1)).alias("requests"),
+                       F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+    per_hour = per_client.groupBy("hour_start").agg(F.sum("requests").alias("_total"))
+    return (per_client.join(per_hour, "hour_start")
+            .withColumn("share", F.col("requests") / F.col("_total"))
+            .where(F.col("share") >= min_share)
+            .select("hour_start", "ip", "requests", "bytes", "share"))
+
+
 def unique_clients_per_hour(logs: DataFrame) -> DataFrame:
     """Exact distinct client addresses per hour of arrival."""
     return (_client_rows(logs).groupBy("hour_start")
@@ -490,3 +507,14 @@ SELECT make_timestamp((epoch_us(session_start) // 3600000000) * 3600000000) AS h
        avg(session_length) AS avg_hits
 FROM sess GROUP BY 1
 """
+
+CLIENT_SHARE_PER_HOUR_SQL = _LOG + """
+, c AS (
+  SELECT make_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600000000) AS hour_start, ip,
+         count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+  FROM r WHERE matched AND ip IS NOT NULL GROUP BY 1, 2
+)
+SELECT hour_start, ip, requests, bytes, share FROM (
+  SELECT *, requests / sum(requests) OVER (PARTITION BY hour_start) AS share FROM c
+) WHERE share >= 0.05
+"""
