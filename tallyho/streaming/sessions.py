@@ -114,7 +114,7 @@ def open_sessions_stream(events: DataFrame, out_path: str, checkpoint: str,
             cutoff = F.lit(latest) - F.expr(f"INTERVAL {gap_s} SECONDS")
             snap = (merged.where(F.col("last_seen") >= cutoff)
                     .withColumn("stream_max", F.lit(latest).cast("timestamp")))
-        write_batch(snap.coalesce(1), snap_path, batch_id)
+        write_batch(snap, snap_path, batch_id)
 
     writer = (session_updates(events, gap, max_clicks).writeStream.outputMode("update")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))

@@ -66,13 +66,14 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
 # --------------------------------------------------------------------------- archive
 
 def archive(stream: DataFrame, path: str, checkpoint: str, max_records: int = 1000,
-            files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
+            files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Write each non-empty micro-batch to its own folder ``<path>/batch_id=<id>`` and stop
     after the batch that takes the total above ``max_records``.
 
     The crossing batch is written whole; later batches are skipped. The running total is
     recovered from per-batch counts stored beside the data (``<path>/_counts``), so it
-    survives restarts, and a replayed batch overwrites its own folder and count.
+    survives restarts. ``files_per_batch`` merges a batch into that many files (one task
+    per file); by default each task writes its own file.
     """
     counts_path = f"{path.rstrip('/')}/_counts"
     state = {"done": False}
