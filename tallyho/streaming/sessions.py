@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyho.operators.sliding import seconds
-from tallyho.streaming.sinks import has_batches, write_batch
+from tallyho.streaming.sinks import partition_values, read_batch, write_batch
 
 SESSION_OUTPUT = ("ip string, session_start timestamp, last_seen timestamp, "
                   "session_length long, clickstream array<string>, is_open boolean")
@@ -128,19 +128,13 @@ _SNAPSHOT_SCHEMA = ("ip string, session_start timestamp, last_seen timestamp, "
 
 
 def _previous_snapshot(spark: SparkSession, snap_path: str, batch_id: int) -> DataFrame:
-    empty = spark.createDataFrame([], _SNAPSHOT_SCHEMA)
-    if not has_batches(snap_path):
-        return empty
-    ids = (spark.read.parquet(snap_path).where(F.col("batch_id") < batch_id)
-           .agg(F.max("batch_id")).first()[0])
-    if ids is None:
-        return empty
-    return spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{snap_path}/batch_id={ids}")
+    """The snapshot published by the previous batch (every batch publishes one)."""
+    previous = read_batch(spark, snap_path, batch_id - 1, _SNAPSHOT_SCHEMA)
+    return previous if previous is not None else spark.createDataFrame([], _SNAPSHOT_SCHEMA)
 
 
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The open sessions published after the most recent batch."""
     snap_path = f"{out_path}/snapshot"
-    last = spark.read.parquet(snap_path).agg(F.max("batch_id")).first()[0]
-    return (spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{snap_path}/batch_id={last}")
-            .select(*_snapshot_cols()))
+    last = max(int(v) for v in partition_values(spark, snap_path, "batch_id"))
+    return read_batch(spark, snap_path, last, _SNAPSHOT_SCHEMA).select(*_snapshot_cols())

@@ -8,7 +8,6 @@ exactly once.
 
 from __future__ import annotations
 
-import os
 import threading
 import time
 
@@ -23,9 +22,25 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def _complete(folder: str) -> bool:
-    local = folder[5:] if folder.startswith("file:") else folder
-    return "://" not in local and os.path.exists(os.path.join(local, "_SUCCESS"))
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
+    """Values ``v`` of the sub-folders ``<path>/<name>=v`` (one listing of ``path``)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    prefix = f"{name}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(jpath)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -35,11 +50,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     not written again; an unfinished attempt of the same batch by this sink is replaced.
     """
     folder = batch_path(path, batch_id)
-    if _complete(folder):
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
     df.write.mode("overwrite").format(fmt).save(folder)
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
+    """One batch's rows, or None when that batch wrote nothing under ``path``."""
+    folder = batch_path(path, batch_id)
+    if batch_id < 0 or not path_exists(spark, f"{folder}/_SUCCESS"):
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(folder)
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batches written under ``path`` (column ``batch_id`` included)."""
     reader = spark.read
@@ -48,12 +72,8 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def has_batches(path: str) -> bool:
-    if path.startswith("file:"):
-        path = path[5:]
-    if "://" in path:
-        return True
-    return os.path.isdir(path) and any(n.startswith("batch_id=") for n in os.listdir(path))
+def has_batches(spark: SparkSession, path: str) -> bool:
+    return bool(partition_values(spark, path, "batch_id"))
 
 
 def run_until_done(query: StreamingQuery) -> StreamingQuery:
@@ -70,34 +90,28 @@ def archive(stream: DataFrame, path: str, checkpoint: str, max_records: int = 10
     """Write each non-empty micro-batch to its own folder ``<path>/batch_id=<id>`` and stop
     after the batch that takes the total above ``max_records``.
 
-    The crossing batch is written whole; later batches are skipped. The running total is
-    recovered from per-batch counts stored beside the data (``<path>/_counts``), so it
-    survives restarts. ``files_per_batch`` merges a batch into that many files (one task
+    The crossing batch is written whole; later batches are skipped. Each batch stores the
+    running total beside the data (``<path>/_totals``), so it survives restarts and the
+    next batch reads one row. ``files_per_batch`` merges a batch into that many files (one task
     per file); by default each task writes its own file.
     """
-    counts_path = f"{path.rstrip('/')}/_counts"
+    totals_path = f"{path.rstrip('/')}/_totals"
     state = {"done": False}
 
     def total_before(spark: SparkSession, batch_id: int) -> int:
-        if not has_batches(counts_path):
-            return 0
-        row = (spark.read.parquet(counts_path).where(F.col("batch_id") < batch_id)
-               .agg(F.sum("records")).first())
-        return int(row[0] or 0)
+        previous = read_batch(spark, totals_path, batch_id - 1)
+        return 0 if previous is None else int(previous.first()["total"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = total_before(spark, batch_id)
-        if before > max_records:
-            state["done"] = True
-            return
-        if batch.isEmpty():
-            return
-        data = batch.coalesce(files_per_batch) if files_per_batch else batch
-        write_batch(data, path, batch_id)
-        written = spark.read.parquet(batch_path(path, batch_id)).count()
-        write_batch(spark.createDataFrame([(written,)], "records bigint"), counts_path, batch_id)
-        if before + written > max_records:
+        total = total_before(spark, batch_id)
+        if total <= max_records and not batch.isEmpty():
+            data = batch.coalesce(files_per_batch) if files_per_batch else batch
+            write_batch(data, path, batch_id)
+            total += spark.read.parquet(batch_path(path, batch_id)).count()
+        # every batch records the running total, so the next one reads a single row
+        write_batch(spark.createDataFrame([(total,)], "total bigint"), totals_path, batch_id)
+        if total > max_records:
             state["done"] = True
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -117,10 +131,12 @@ def archive(stream: DataFrame, path: str, checkpoint: str, max_records: int = 10
 
 
 def archived_total(spark: SparkSession, path: str) -> int:
-    counts_path = f"{path.rstrip('/')}/_counts"
-    if not has_batches(counts_path):
+    """Records archived so far (the running total of the latest batch)."""
+    totals_path = f"{path.rstrip('/')}/_totals"
+    ids = [int(v) for v in partition_values(spark, totals_path, "batch_id")]
+    if not ids:
         return 0
-    return int(spark.read.parquet(counts_path).agg(F.sum("records")).first()[0] or 0)
+    return int(read_batch(spark, totals_path, max(ids)).first()["total"])
 
 
 # --------------------------------------------------------------------------- preview

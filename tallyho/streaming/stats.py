@@ -2,8 +2,9 @@
 
 One-second intervals are a streaming tumbling aggregate emitted once closed (append
 mode), so each batch carries the intervals that just closed, later than all earlier
-ones. Running values continue from the last published row: every running column is
-non-decreasing, so the carry is simply the largest value published by earlier batches.
+ones. Running values continue from the carry row the previous batch stored (every
+running column is non-decreasing, so the carry is the largest value so far); each batch
+reads one row, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.functions.text import utf16_length
 from tallyho.operators.running import running_aggregates
 from tallyho.operators.sliding import seconds
-from tallyho.streaming.sinks import has_batches, write_batch
+from tallyho.streaming.sinks import read_batch, write_batch
 
 _US = 1_000_000
 RUNNING = ("total_posts", "total_chars", "longest_post", "peak_interval_chars")
@@ -32,14 +33,15 @@ def post_length_stats_stream(posts: DataFrame, out_path: str, checkpoint: str,
                          F.max("len").alias("longest"))
                     .select(F.floor(F.unix_micros(F.col("_win.start")) / F.lit(width * _US))
                             .cast("bigint").alias("interval"), "posts", "chars", "longest"))
-    stats_path = f"{out_path}/stats"
+    stats_path, carry_path = f"{out_path}/stats", f"{out_path}/_carry"
+    carry_schema = ", ".join(f"{c} bigint" for c in RUNNING)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carry = [0, 0, None, None]
-        if has_batches(stats_path):
-            row = (spark.read.parquet(stats_path).where(F.col("batch_id") < batch_id)
-                   .agg(*[F.max(c) for c in RUNNING]).first())
+        previous = read_batch(spark, carry_path, batch_id - 1, carry_schema)
+        if previous is not None:
+            row = previous.first()
             carry = [row[0] or 0, row[1] or 0, row[2], row[3]]
         run = running_aggregates(batch.withColumn("peak", F.col("chars")), "interval",
                                  sums=["posts", "chars"], maxes=["longest", "peak"],
@@ -56,6 +58,14 @@ def post_length_stats_stream(posts: DataFrame, out_path: str, checkpoint: str,
             F.greatest(F.col("r_peak"), F.lit(carry[3]).cast("bigint"))
             .cast("bigint").alias("peak_interval_chars"))
         write_batch(out, stats_path, batch_id)
+        # every running column only grows: the carry for the next batch is their maximum
+        written = read_batch(spark, stats_path, batch_id)
+        row = written.agg(*[F.max(c) for c in RUNNING]).first()
+        nxt = [row[0] if row[0] is not None else carry[0],
+               row[1] if row[1] is not None else carry[1],
+               row[2] if row[2] is not None else carry[2],
+               row[3] if row[3] is not None else carry[3]]
+        write_batch(spark.createDataFrame([tuple(nxt)], carry_schema), carry_path, batch_id)
 
     writer = (per_interval.writeStream.outputMode("append").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
