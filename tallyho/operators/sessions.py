@@ -3,15 +3,14 @@
 A key's rows are ordered by (time, tie-breaker); a session ends when the next row comes
 more than ``gap`` later. A plain ``Window.partitionBy(key)`` would sort all rows of a hot
 key (a crawler, or the bucket of unparseable lines) in one task. Here rows are split
-into (key, chunk) partitions, with ``chunk`` a fixed slice of time at least as long as the
-gap:
+into (key, chunk) partitions, with ``chunk`` a fixed slice of time (any length; shorter
+slices spread a hot key over more tasks):
 
 1. Gaps are taken inside each (key, chunk), the only shuffle of the rows.
 2. A per-(key, chunk) table (first and last time, latest inner start) settles whether
-   each chunk's first row starts a session: because chunks are at least ``gap`` long,
-   only the adjacent chunk can hold a row within ``gap``. The latest session start of
-   earlier chunks is carried forward over the same table, whose size is bounded by the
-   time span per key, not by the rows, and joined back.
+   each chunk's first row starts a session, from the last time of the key's previous
+   non-empty chunk. The latest session start of earlier chunks is carried forward over
+   the same table, one row per (key, chunk) with rows, and joined back.
 3. Session length and last time are plain aggregates (partial aggregation map-side).
    The first ``max_clicks`` values come from a ``row_number() <= n`` filter, which Spark
    limits per task before the shuffle, so a giant session ships at most n rows per task.
@@ -28,7 +27,7 @@ _US = 1_000_000
 
 
 def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap: str | int,
-                    chunk: str | int = "1 hour") -> DataFrame:
+                    chunk: str | int = "10 minutes") -> DataFrame:
     """``events`` plus ``session_start``: the time of the first row of the row's session.
 
     ``key`` may be NULL (a key of its own). ``order`` breaks ties between equal times.
@@ -36,7 +35,7 @@ def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap: str |
     table.
     """
     gap_us = seconds(gap) * _US
-    chunk_us = max(seconds(chunk) * _US, gap_us)
+    chunk_us = seconds(chunk) * _US
     kn, kv = "_key_null", "_key_val"
     base = (events
             .withColumn(kn, F.col(key).isNull())
@@ -56,9 +55,8 @@ def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap: str |
                       F.max("_inner_start").alias("_last_inner")))
     by_key = Window.partitionBy(kn, kv).orderBy("_chunk")
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    # only the adjacent chunk can hold a row within the gap: chunks are >= gap long
-    prev_last = F.when(F.lag("_chunk").over(by_key) == F.col("_chunk") - 1,
-                       F.lag("_last").over(by_key))
+    # the row before a chunk's first row is the last row of the key's previous chunk
+    prev_last = F.lag("_last").over(by_key)
     chunks = per_chunk.withColumn(
         "_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_us)))
     chunks = chunks.withColumn(
@@ -76,7 +74,7 @@ def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap: str |
 
 def sessionize(events: DataFrame, key: str, ts: str, order: str, value: str,
                gap: str | int = "30 minutes", max_clicks: int = 10,
-               chunk: str | int = "1 hour") -> DataFrame:
+               chunk: str | int = "10 minutes") -> DataFrame:
     """One row per session: ``key, session_start, last_seen, session_length, clickstream``.
 
     ``clickstream`` holds ``value`` of the first ``max_clicks`` rows in order, repeats kept.
@@ -101,7 +99,7 @@ def sessionize(events: DataFrame, key: str, ts: str, order: str, value: str,
 
 
 def session_totals(events: DataFrame, key: str, ts: str, order: str, value: str,
-                   gap: str | int = "30 minutes", chunk: str | int = "1 hour") -> DataFrame:
+                   gap: str | int = "30 minutes", chunk: str | int = "10 minutes") -> DataFrame:
     """One row per session without the click list: ``key, session_start, last_seen,
     session_length, first_value`` (``value`` of the session's first row). Everything is
     a partial aggregate, so no per-session ordering of rows is needed."""

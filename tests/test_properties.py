@@ -37,7 +37,7 @@ def _sorted(df):
 def test_sessions_do_not_depend_on_chunking_or_partitioning(spark, seed):
     ev = _events(spark, seed)
     base = _sorted(sessionize(ev, "ip", "arrival_ts", "seq", "url", "30 minutes", 10, "1 hour"))
-    for chunk in ("30 minutes", "3 hours", "2 days"):
+    for chunk in ("1 minute", "5 minutes", "30 minutes", "3 hours", "2 days"):
         assert _sorted(sessionize(ev.repartition(5), "ip", "arrival_ts", "seq", "url",
                                   "30 minutes", 10, chunk)) == base
     total = sum(r[3] for r in base)
