@@ -46,6 +46,11 @@ for _module in (retail, stocks, text, weblogs, posts, streams):
 JOBS["product_keyed_export"] = exports.product_keyed_export
 
 
+# jobs whose OUTPUT_DIR holds named sub-outputs (and a metrics.json report)
+_FOLDER_OUTPUTS = {"tokenize_lines", "parse_access_log", "load_stock_quotes",
+                   "error_rate_alarm", "product_keyed_export", "retail_delimited_load"}
+
+
 def _write_default(df, out):
     df.write.parquet(out)
 
@@ -94,8 +99,8 @@ def run(name: str, source: str, out: str, args: argparse.Namespace) -> dict:
         _write_default(JOBS[name](spark, source), out)
     else:
         raise SystemExit(f"unknown job {name!r}; known: {', '.join(sorted(JOBS))}")
-    if "://" not in out:
-        os.makedirs(out, exist_ok=True)
+    if name in _FOLDER_OUTPUTS and "://" not in out:
+        # jobs writing named sub-outputs also leave their report beside them
         with open(os.path.join(out, "metrics.json"), "w") as fh:
             json.dump(report, fh)
     return report

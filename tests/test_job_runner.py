@@ -58,3 +58,35 @@ def test_parse_job_writes_table_and_quarantine(spark, sf001):
     parsed = spark.read.parquet(f"{out}/parsed")
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert parsed.where("not matched").count() == quarantine.count() > 0
+
+
+def test_delimited_load_job_reports_or_fails_on_rejects(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="cli-")
+    os.makedirs(f"{root}/in")
+    with open(f"{root}/in/items.txt", "w") as fh:
+        fh.write("1,10,100,2,19.98,9.99\n2,10,101,1,,5.00\n")  # second line is made-up bad data
+    report = run("retail_delimited_load", f"{root}/in", f"{root}/out", _args())
+    assert report["rejected_lines"] == 1
+    assert spark.read.parquet(f"{root}/out/rows").count() == 1
+    with pytest.raises(Exception):
+        run("retail_delimited_load", f"{root}/in", f"{root}/out2", _args(fail_on_reject=True))
+
+
+def test_customer_extract_job_reads_a_jdbc_table(spark):
+    import uuid
+
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    # made-up customer rows
+    rows = [(i, f"Name {i}", None if i % 2 else f"{i} Main St", "x") for i in range(1, 31)]
+    spark.createDataFrame(rows, "cust_id bigint, cust_name string, cust_address string, "
+                                "other string").write.jdbc(url, "CUSTOMERS",
+                                                           properties={"driver": driver})
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "customers")
+    run("customer_parallel_extract", "", out,
+        _args(url=url, table="CUSTOMERS", lower=5, upper=20, partitions=3,
+              option=[f"driver={driver}"]))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(r[:3] for r in rows)

@@ -213,3 +213,20 @@ def test_error_rate_alarm_stream_matches_batch(spark):
     assert got.count() > 100
     _same(got.select(*want.columns), want)
     assert log_streams.alerts(got).count() == want.where("verdict = 'alarm'").count()
+
+
+def test_department_traffic_sliding_stream_matches_batch(spark):
+    root = scratch()
+    rows = _rows(500, seed=8)
+    land_parquet(spark, rows, LOG_LINE_SCHEMA, f"{root}/in", 3)
+    q = log_streams.department_traffic_sliding_stream(
+        _stream(spark, f"{root}/in"), f"{root}/out", f"{root}/ck", width="2 minutes",
+        slide="20 seconds", trigger={"availableNow": True})
+    q.awaitTermination()
+    got = emitted_windows(spark, f"{root}/out")
+    hi = got.agg(F.max("window_start")).first()[0]
+    want = weblogs.department_traffic_sliding(spark.createDataFrame(rows, LOG_LINE_SCHEMA),
+                                              "2 minutes", "20 seconds") \
+        .where(F.col("window_start") <= hi)
+    assert got.count() > 10
+    _same(got.select(*want.columns), want)
