@@ -138,3 +138,15 @@ def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     snap_path = f"{out_path}/snapshot"
     last = max(int(v) for v in partition_values(spark, snap_path, "batch_id"))
     return read_batch(spark, snap_path, last, _SNAPSHOT_SCHEMA).select(*_snapshot_cols())
+
+
+def session_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The per-client session state kept in a session query's checkpoint, read with
+    Spark's state-store reader (for a stopped query, or to inspect a running one at its
+    last committed batch): one row per key with a session that has not timed out."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.ip").alias("ip"),
+                        F.col("value.groupState.session_start").alias("session_start"),
+                        F.col("value.groupState.last_seen").alias("last_seen"),
+                        F.col("value.groupState.session_length").alias("session_length"),
+                        F.col("value.groupState.clickstream").alias("clickstream"))

@@ -230,3 +230,20 @@ def test_department_traffic_sliding_stream_matches_batch(spark):
         .where(F.col("window_start") <= hi)
     assert got.count() > 10
     _same(got.select(*want.columns), want)
+
+
+def test_session_state_reader_agrees_with_published_snapshot(spark):
+    from tallyho.streaming.sessions import session_state
+
+    root = scratch()
+    rows = _rows(300, seed=21)
+    land_parquet(spark, rows, LOG_LINE_SCHEMA, f"{root}/in", 3)
+    q = log_streams.open_sessions_from_lines(_stream(spark, f"{root}/in"), f"{root}/out",
+                                             f"{root}/ck", trigger={"availableNow": True})
+    q.awaitTermination()
+    state = session_state(spark, f"{root}/ck")
+    latest = state.agg(F.max("last_seen")).first()[0]
+    live = state.where(F.col("last_seen") >= F.lit(latest) - F.expr("INTERVAL 1800 SECONDS"))
+    snapshot = latest_snapshot(spark, f"{root}/out")
+    assert live.count() > 0
+    _same(live.select(*snapshot.columns), snapshot)
