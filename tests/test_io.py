@@ -5,7 +5,6 @@ import tempfile
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyho.jobs.exports import order_items_delimited_load, product_keyed_export
 from tallyho.plans.exports import product_lines
