@@ -124,7 +124,8 @@ def daily_revenue_by_day(orders: DataFrame, items: DataFrame,
              .where(F.col("order_day").isNotNull()))
     return (pairs.groupBy("order_day")
             .agg(F.count_distinct("order_id").alias("orders"),
-                 F.coalesce(F.sum("subtotal"), F.lit(0)).cast("double").alias("revenue")))
+                 F.coalesce(F.sum("subtotal"), F.lit(0)).alias("revenue_exact"))
+            .withColumn("revenue", F.col("revenue_exact").cast("double")))
 
 
 def cumulative_daily_revenue(orders: DataFrame, items: DataFrame,
@@ -135,16 +136,19 @@ def cumulative_daily_revenue(orders: DataFrame, items: DataFrame,
     only, which has one row per calendar day whatever the data volume.
     """
     from pyspark.sql import Window
-    daily = daily_revenue_by_day(orders, items, statuses).select("order_day", "revenue")
+    daily = daily_revenue_by_day(orders, items, statuses)
     w = Window.orderBy("order_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("running_revenue", F.sum("revenue").over(w))
+    # the running total is summed exactly, then converted once
+    return daily.select("order_day", "revenue",
+                        F.sum("revenue_exact").over(w).cast("double").alias("running_revenue"))
 
 
 def average_order_value_daily(orders: DataFrame, items: DataFrame,
                               statuses: Sequence[str] = COMPLETE) -> DataFrame:
     """Per day: distinct orders with items, revenue and revenue per order."""
     return (daily_revenue_by_day(orders, items, statuses)
-            .withColumn("avg_order_value", F.col("revenue") / F.col("orders")))
+            .select("order_day", "orders", "revenue",
+                    (F.col("revenue") / F.col("orders")).alias("avg_order_value")))
 
 
 def top_priced_products_by_category(products: DataFrame, n: int = 5,
@@ -326,7 +330,7 @@ GROUP BY 1, 2
 _COMPLETE_DAILY_CTE = f"""
 WITH daily AS (
   SELECT {_ORDER_DAY} AS order_day, count(DISTINCT o.order_id) AS orders,
-         CAST(coalesce(sum(i.order_item_subtotal), 0) AS DOUBLE) AS revenue
+         coalesce(sum(i.order_item_subtotal), 0) AS revenue_exact
   FROM shop_orders o JOIN order_items i ON i.order_item_order_id = o.order_id
   WHERE o.order_status = 'COMPLETE' AND {_ORDER_DAY} IS NOT NULL
   GROUP BY 1
@@ -334,14 +338,17 @@ WITH daily AS (
 """
 
 CUMULATIVE_DAILY_REVENUE_SQL = _COMPLETE_DAILY_CTE + """
-SELECT order_day, revenue,
-       sum(revenue) OVER (ORDER BY order_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+SELECT order_day, CAST(revenue_exact AS DOUBLE) AS revenue,
+       CAST(sum(revenue_exact) OVER (ORDER BY order_day
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
          AS running_revenue
 FROM daily
 """
 
 AVERAGE_ORDER_VALUE_DAILY_SQL = _COMPLETE_DAILY_CTE + """
-SELECT order_day, orders, revenue, revenue / orders AS avg_order_value FROM daily
+SELECT order_day, orders, CAST(revenue_exact AS DOUBLE) AS revenue,
+       CAST(revenue_exact AS DOUBLE) / orders AS avg_order_value
+FROM daily
 """
 
 TOP_PRICED_PRODUCTS_BY_CATEGORY_SQL = """

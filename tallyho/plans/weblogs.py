@@ -183,11 +183,12 @@ def session_duration_by_hour(logs: DataFrame, gap: str = GAP) -> DataFrame:
     (last minus first hit) and mean hits per session; a view of how the idle rule cuts
     visits through the day."""
     s = session_summaries(logs, gap)
-    duration = seconds_between(F.col("last_seen"), F.col("session_start"))
+    # exact microsecond integers are averaged, then scaled once
+    duration_us = F.unix_micros(F.col("last_seen")) - F.unix_micros(F.col("session_start"))
     return (s.groupBy(utc_floor(F.col("session_start"), 3600).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.avg(duration).alias("avg_duration_seconds"),
-                 F.max(duration).alias("max_duration_seconds"),
+                 (F.avg(duration_us) / F.lit(1_000_000.0)).alias("avg_duration_seconds"),
+                 (F.max(duration_us) / F.lit(1_000_000.0)).alias("max_duration_seconds"),
                  F.avg("session_length").alias("avg_hits")))
 
 
@@ -502,8 +503,8 @@ SELECT day, product_id, product_name, views, rank FROM (
 SESSION_DURATION_BY_HOUR_SQL = _SESSIONS + """
 SELECT make_timestamp((epoch_us(session_start) // 3600000000) * 3600000000) AS hour_start,
        count(*) AS sessions,
-       avg((epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0) AS avg_duration_seconds,
-       max((epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0) AS max_duration_seconds,
+       avg(epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0 AS avg_duration_seconds,
+       max(epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0 AS max_duration_seconds,
        avg(session_length) AS avg_hits
 FROM sess GROUP BY 1
 """
