@@ -65,3 +65,63 @@ def test_one_pass_parser_matches_backtracking_regex(spark):
                 (m.group(2), m.group(3), m.group(5), m.group(8), m.group(9)), v
             assert row.status == int(m.group(6))
     assert matched > 50
+
+
+def python_sessions(rows, gap_s=1800, max_clicks=10):
+    """Plain sessionisation: per key, rows in (time, seq) order, split when the next row
+    is more than ``gap_s`` later."""
+    by_key = {}
+    for key, ts, seq, url in rows:
+        by_key.setdefault(key, []).append((ts, seq, url))
+    out = []
+    for key, items in by_key.items():
+        items.sort(key=lambda r: (r[0], r[1]))
+        current = None
+        for ts, _, url in items:
+            if current is None or (ts - current[2]).total_seconds() > gap_s:
+                if current is not None:
+                    out.append(tuple(current[:4]) + (tuple(current[4]),))
+                current = [key, ts, ts, 0, []]
+            current[2] = ts
+            current[3] += 1
+            if len(current[4]) < max_clicks:
+                current[4].append(url)
+        out.append(tuple(current[:4]) + (tuple(current[4]),))
+    return sorted(out, key=repr)
+
+
+def test_sessionize_matches_plain_python(spark):
+    import datetime as dt
+
+    from tallyho.operators.sessions import sessionize
+
+    rnd = random.Random(23)
+    t0 = dt.datetime(2026, 3, 14, 0, 0, 0)
+    rows = []
+    for seq in range(900):
+        key = rnd.choice(["a", "b", "c", None, "hot", "hot", "hot"])
+        offset = rnd.choice([0, 30, 1799, 1800, 1801, 2700]) * rnd.randint(0, 40)
+        rows.append((key, t0 + dt.timedelta(seconds=offset), seq, f"/u{rnd.randint(0, 30)}"))
+    rows += rows[:20]  # repeated rows
+    df = spark.createDataFrame(rows, "ip string, arrival_ts timestamp, seq bigint, url string")
+    got = sorted((tuple(r[:4]) + (tuple(r[4]),) for r in
+                  sessionize(df, "ip", "arrival_ts", "seq", "url").collect()), key=repr)
+    assert got == python_sessions(rows)
+
+
+def test_utf16_length_and_hashtags_match_python(spark):
+    from tallyho.functions.text import hashtags, utf16_length
+
+    rnd = random.Random(29)
+    alphabet = ["#", "a", "B", " ", ",", "\U0001F600", "é", "\n", "x"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 15))) for _ in range(300)]
+    texts.append(None)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = {r.id: (r.n, r.h) for r in
+           df.select("id", utf16_length(F.col("t")).alias("n"), hashtags(F.col("t")).alias("h"))
+           .collect()}
+    for i, t in enumerate(texts):
+        n = 0 if t is None else len(t.encode("utf-16-le")) // 2
+        tags = None if t is None else [tok for tok in t.split(" ") if tok.startswith("#")]
+        assert got[i][0] == n
+        assert (got[i][1] or []) == (tags or []), t
