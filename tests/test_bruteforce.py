@@ -125,3 +125,58 @@ def test_utf16_length_and_hashtags_match_python(spark):
         tags = None if t is None else [tok for tok in t.split(" ") if tok.startswith("#")]
         assert got[i][0] == n
         assert (got[i][1] or []) == (tags or []), t
+
+
+def python_stock_reason(value: str):
+    import datetime as dt
+
+    clean = value[:-1] if value.endswith("\r") else value
+    f = clean.split(",")
+    if clean == "":
+        return "blank line"
+    if len(f) != 7:
+        return "wrong field count"
+    if f[0] == "" or re.search(r"[ \t\n\x0b\f\r]", f[0]):
+        return "bad ticker"
+    day = None
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f[1]):
+        try:
+            day = dt.date.fromisoformat(f[1])
+        except ValueError:
+            day = None
+    if day is None:
+        return "header" if f[0].lower() == "ticker" else "bad date"
+    if not all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", x) for x in f[2:6]):
+        return "bad price"
+    if not re.fullmatch(r"[0-9]+", f[6]) or int(f[6]) > 2**63 - 1:
+        return "bad volume"
+    return None
+
+
+def test_stock_validation_matches_python(spark):
+    from tallyho.plans.stocks import validate_stock_lines
+
+    rnd = random.Random(31)
+    variants = [
+        lambda: "AA,2009-01-02,1.5,2,1,1.25,100",
+        lambda: "ticker,date,open,high,low,close,volume",
+        lambda: "",
+        lambda: "\r",
+        lambda: " BB,2009-01-02,1,1,1,1,5",
+        lambda: "CC,2009-02-30,1,1,1,1,5",
+        lambda: "DD,02-Jan-2009,1,1,1,1,5",
+        lambda: "EE,2009-01-02,1,1,1,1,N/A",
+        lambda: "FF,2009-01-02,1,1,1,1,",
+        lambda: "GG,2009-01-02,1,1,1,1,99999999999999999999",
+        lambda: "HH,2009-01-02,1,x,1,1,7",
+        lambda: "II,2009-01-02,1,1",
+        lambda: "JJ,2009-01-02,1,1,1,1,5,adj",
+        lambda: "KK,2010-12-31,-1.0,+2,3,4,9223372036854775807\r",
+    ]
+    # made-up feed lines with the defects the feed is known to carry
+    lines = [rnd.choice(variants)() for _ in range(300)]
+    df = spark.createDataFrame([(i, "f", v) for i, v in enumerate(lines)],
+                               "line_id bigint, source_file string, value string")
+    got = {r.line_id: r.reason for r in validate_stock_lines(df).collect()}
+    for i, v in enumerate(lines):
+        assert got[i] == python_stock_reason(v), (v, got[i])
