@@ -145,6 +145,22 @@ def _find_strips(length: int):
     return rows
 
 
+def _join_windows(batches):
+    """Turn each row's list of numbers into its stretches of consecutive numbers."""
+    for batch in batches:
+        lists = batch.column(1)
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        code = np.unique((row.astype(np.int64) << 32) + lists.flatten().to_numpy())
+        new = np.flatnonzero(np.append(True, np.diff(code) != 1)[:len(code)])
+        first, last = code[new], code[np.append(new[1:], len(code))[:len(new)] - 1]
+        offsets = np.searchsorted(first >> 32, np.arange(len(lists) + 1))
+        low = np.int64((1 << 32) - 1)
+        pairs = pa.StructArray.from_arrays([pa.array((first & low).astype(np.int32)),
+                                            pa.array((last & low).astype(np.int32))], ["a", "b"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)], ["run_id", "far"])
+
+
 def merge(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join spans that overlap or touch."""
     order = np.argsort(start, kind="stable")
@@ -215,25 +231,17 @@ def repeated_runs(found: DataFrame, source: DataFrame, scratch: Scratch, length:
         .union(kinds.where("times > 1").select(*strip, F.sequence("low", "high")))
     # distance to the anchor of every repeated window of each run that isn't repeated whole
     windows = pieces.join(marked, strip).groupBy("run_id").agg(
-        F.flatten(F.collect_list(F.transform("js", lambda j: F.col("strip") * STRIP + j))).alias("windows"))
-    whole = F.col("times") > 1
-    spans = distinct.join(windows, "run_id", "left").where(whole | F.col("windows").isNotNull()).select(
-        *_RUN, F.when(whole, F.array(F.struct(F.lit(0).alias("a"), (F.col("n") - 1).alias("b"))))
-        .otherwise(_stretches(F.transform("windows", lambda d: F.col("lead") - d))).alias("stretches"))
+        F.flatten(F.collect_list(F.transform("js", lambda j: F.col("strip") * STRIP + j))).alias("windows")) \
+        .mapInArrow(_join_windows, "run_id long, far array<struct<a:int,b:int>>")
+    whole = F.array(F.struct(F.lit(0).alias("a"), (F.col("n") - 1).alias("b")))
+    part = F.transform("far", lambda s: F.struct((F.col("lead") - s["b"]).alias("a"), (F.col("lead") - s["a"]).alias("b")))
+    spans = distinct.join(windows, "run_id", "left").where("times > 1 or far is not null").select(
+        *_RUN, F.when(F.col("times") > 1, whole).otherwise(part).alias("stretches"))
     return found.join(spans, _RUN).select("doc_id", "text_hash", "at", F.explode("stretches").alias("s")).select(
         "doc_id", "text_hash", (F.col("at") + F.col("s.a")).alias("start"),
         (F.col("at") + F.col("s.b") + length).alias("end"))
 
 
-def _stretches(numbers):
-    """Runs of consecutive integers in an array, as structs of first and last."""
-    ordered = F.array_sort(F.array_distinct(numbers))
-    apart = lambda x, y: y.isNull() | (F.abs(y - x) > 1)
-    first = F.filter(ordered, lambda x, i: apart(x, F.when(i > 0, F.get(ordered, i - 1))))
-    last = F.filter(ordered, lambda x, i: apart(x, F.get(ordered, i + 1)))
-    return F.zip_with(first, last, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes (at least ``2 * GRAM``)

@@ -18,14 +18,14 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-        self._made: dict[int, str] = {}
+        self._made = 0
 
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the written table."""
-        path = f"{self.root}/{len(self._made)}"
+        path = f"{self.root}/{self._made}"
+        self._made += 1
         df.write.parquet(path)
         out = self.spark.read.schema(df.schema).parquet(path)
-        self._made[id(out)] = path
         out._scratch_path = path
         return out
 
