@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.llm.decontamination import benchmark_overlaps
+from tallyho.llm.language_id import identify_language, learn_languages
 from tallyho.llm.near_duplicates import near_duplicates
+from tallyho.llm.quality_rules import score_quality
 from tallyho.llm.repeated_passages import remove_repeated_passages
 from tallyho.sources.tables import read_table
 
@@ -22,3 +25,23 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
     return cleaned.select(
         "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
+    scored = score_quality(read_table(spark, source_dir, "documents"))
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "quality")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that repeats a benchmark item, with the item and the words they share."""
+    return benchmark_overlaps(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is kept out of the training."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    models = learn_languages(documents.where(~held_out))
+    return identify_language(documents, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "foreign")
