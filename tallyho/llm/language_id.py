@@ -187,10 +187,6 @@ def _mean_costs(models: LanguageModels):
     return rows
 
 
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-
-
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
     """Train on about ``SAMPLE_DOCS`` documents of each language, chosen by a hash of their id,
     and of their words the ``SAMPLE_WORDS`` most frequent; both bounds hold for any input.
@@ -203,7 +199,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return train({})
+        return LanguageModels([])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("lang")]
     words = labelled.where(draw * size < SAMPLE_DOCS) \
@@ -246,9 +242,10 @@ def identify_language(docs: DataFrame, models: LanguageModels, id_col: str = "do
     text that is null or has no letter gets ``und``, score 0 and foreign true, and so does
     every text if no language was learned. Rows that repeat are judged alike.
     """
-    costs = _texts(docs, id_col, text_col).mapInArrow(_mean_costs(models), "doc_id long, costs array<double>")
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     if not models.languages:
-        return costs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("foreign"))
+        return source.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("foreign"))
+    costs = source.mapInArrow(_mean_costs(models), "doc_id long, costs array<double>")
     best = F.array_max("costs")
     at = F.array_position("costs", best).cast("int")
     weights = F.aggregate("costs", F.lit(0.0), lambda total, c: total + F.exp(models.sharpness * (c - best)))

@@ -10,6 +10,7 @@ from tallyho.llm.language_id import identify_language, learn_languages
 from tallyho.llm.near_duplicates import near_duplicates
 from tallyho.llm.quality_rules import score_quality
 from tallyho.llm.repeated_passages import remove_repeated_passages
+from tallyho.llm.sharding import shard_by_size
 from tallyho.sources.tables import read_table
 
 
@@ -45,3 +46,10 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     models = learn_languages(documents.where(~held_out))
     return identify_language(documents, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "foreign")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size in bytes."""
+    return shard_by_size(read_table(spark, source_dir, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
