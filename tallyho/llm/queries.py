@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyho.llm.decontamination import benchmark_overlaps
 from tallyho.llm.language_id import identify_language, learn_languages
 from tallyho.llm.near_duplicates import near_duplicates
+from tallyho.llm.packing import pack_documents
 from tallyho.llm.quality_rules import score_quality
 from tallyho.llm.repeated_passages import remove_repeated_passages
 from tallyho.llm.sharding import shard_by_size
@@ -53,3 +54,9 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return shard_by_size(read_table(spark, source_dir, "documents"), 24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as pieces of token sequences, each piece's ids as a checksum."""
+    return pack_documents(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
