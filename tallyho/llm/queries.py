@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyho.llm.decontamination import benchmark_overlaps
 from tallyho.llm.language_id import identify_language, learn_languages
+from tallyho.llm.language_model import score_texts
 from tallyho.llm.near_duplicates import near_duplicates
 from tallyho.llm.packing import pack_documents
 from tallyho.llm.quality_rules import score_quality
@@ -60,3 +61,10 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as pieces of token sequences, each piece's ids as a checksum."""
     return pack_documents(read_table(spark, source_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is kept out of the training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    scored = score_texts(read_table(spark, source_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
