@@ -169,7 +169,7 @@ def merge(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
 
 
-def _cut(whole_characters: bool):
+def _cut(whole_characters: bool, carried: int):
     def rows(batches):
         for batch in batches:
             spans = batch.column(2)
@@ -193,8 +193,9 @@ def _cut(whole_characters: bool):
                     ends.append(end)
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()), pa.array(starts, lists), pa.array(ends, lists)],
-                ["doc_id", "kept", "starts", "ends"])
+                [batch.column(0), pa.array(kept, pa.binary()), pa.array(starts, lists), pa.array(ends, lists),
+                 *batch.columns[3:3 + carried]],
+                ["doc_id", "kept", "starts", "ends", *batch.schema.names[3:3 + carried]])
     return rows
 
 
@@ -243,7 +244,7 @@ def repeated_runs(found: DataFrame, source: DataFrame, scratch: Scratch, length:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = 400, whole_characters: bool = False) -> DataFrame:
+                             length: int = 400, whole_characters: bool = False, carry: bool = False) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes (at least ``2 * GRAM``)
     that also starts anywhere else, in another text or the same one, overlaps included.
 
@@ -251,15 +252,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     go, and strings are judged on the input. Returns one row per input row: doc_id, kept
     (binary, what is left), starts and ends (the removed spans in order, none touching).
     ``whole_characters`` keeps characters that a span would cut in part, so ``kept`` is
-    valid UTF-8. Rows that repeat, with or without an id, count as texts of their own. An
+    valid UTF-8. ``carry`` adds ``row``, a struct of the input row's columns other than the
+    text. Rows that repeat, with or without an id, count as texts of their own. An
     empty table gives an empty result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
     scratch = Scratch(docs.sparkSession, "repeated-passages")
+    carried = [F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] if carry else []
     source = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")) \
+        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *carried) \
         .withColumn("text_hash", F.xxhash64("text"))
     found = scratch.store(source.select("doc_id", "text_hash", "text").mapInArrow(
         _find_runs(length), "doc_id long, text_hash long, at long, anchor long, whole long, lead int, n int"))
@@ -267,6 +270,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                           .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
                           .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     scratch.drop(found)
+    schema = "doc_id long, kept binary, starts array<long>, ends array<long>"
+    if carry:
+        schema += f", row {source.schema['row'].dataType.simpleString()}"
     return source.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left") \
-        .select("doc_id", "text", "spans") \
-        .mapInArrow(_cut(whole_characters), "doc_id long, kept binary, starts array<long>, ends array<long>")
+        .select("doc_id", "text", "spans", *(["row"] if carry else [])) \
+        .mapInArrow(_cut(whole_characters, len(carried)), schema)
