@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DAY_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strict_iso_date(text: Column) -> Column:

@@ -34,7 +34,7 @@ from tallyho.plans import stocks as stock_plans
 from tallyho.plans import text as text_plans
 from tallyho.plans import weblogs as weblog_plans
 from tallyho.session import build_session
-from tallyho.sources.tables import read_table, spread
+from tallyho.sources.tables import read_table
 
 JOBS = {}
 for _module in (retail, stocks, text, weblogs, posts, streams):
@@ -70,7 +70,7 @@ def run(name: str, source: str, out: str, args: argparse.Namespace) -> dict:
         toks.select("token").write.text(f"{out}/tokens")
         report["blank_lines"] = obs.get["blank_lines"]
     elif name == "parse_access_log":
-        logs = spread(read_table(spark, source, "access_log"))
+        logs = read_table(spark, source, "access_log")
         weblog_plans.parsed_log(logs).write.parquet(f"{out}/parsed")
         weblog_plans.unmatched_log_lines(logs).write.parquet(f"{out}/quarantine")
     elif name == "load_stock_quotes":

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.plans import weblogs
-from tallyho.sources.tables import read_table, spread
+from tallyho.sources.tables import read_table
 
 
 def _logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_table(spark, source_dir, "access_log"))
+    return read_table(spark, source_dir, "access_log")
 
 
 def parse_access_log(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from tallyho.functions.dates import month_start, strict_iso_date
 from tallyho.operators.ranking import dense_top_n
 
 _WS = r"[ \t\n\x0B\f\r]"
-DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DIGITS_RE = r"^[0-9]+$"
+DECIMAL_RE = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+DIGITS_RE = r"\A[0-9]+\z"
 QUOTE_COLUMNS = ("line_id", "ticker", "trade_date", "open", "high", "low", "close", "volume")
 
 

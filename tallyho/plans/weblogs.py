@@ -267,8 +267,8 @@ def top_viewed_products(logs: DataFrame, products: DataFrame, k: int = 10) -> Da
     p = parsed_log(logs).where(F.col("matched") & F.col("status").between(200, 299))
     url = strict_url(F.col("matched"), F.col("request"))
     views = (p.select(utc_date(F.col("arrival_ts")).alias("day"), url.alias("url"))
-             .where(F.col("url").rlike("^/product/[0-9]+$"))
-             .select("day", F.substring("url", 10, 1000).try_cast("bigint").alias("product_id"))
+             .select("day", F.regexp_extract("url", r"\A/product/([0-9]+)\z", 1)
+                     .try_cast("bigint").alias("product_id"))
              .where(F.col("product_id").isNotNull())
              .groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("views")))
     named = views.join(products.select("product_id", "product_name"), "product_id")

@@ -4,7 +4,7 @@ SequenceFiles and partitioned JDBC extracts."""
 from tallyho.sources.delimited import load_delimited, parse_delimited, write_rejects
 from tallyho.sources.jdbc import extract_table
 from tallyho.sources.sequence import read_long_text_sequence, write_long_text_sequence
-from tallyho.sources.tables import read_table, read_tables, spread
+from tallyho.sources.tables import read_table, read_tables
 
 __all__ = ["extract_table", "load_delimited", "parse_delimited", "read_long_text_sequence",
-           "read_table", "read_tables", "spread", "write_long_text_sequence", "write_rejects"]
+           "read_table", "read_tables", "write_long_text_sequence", "write_rejects"]

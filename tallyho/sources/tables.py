@@ -23,14 +23,3 @@ def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataF
 
 def table_exists(source_dir: str, name: str) -> bool:
     return os.path.exists(table_path(source_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all task slots when a scan yields fewer partitions than
-    the cluster can run at once (a small file holding one row group), so CPU-heavy
-    parsing is not left to one task. Large inputs already split into many partitions
-    and are returned unchanged."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

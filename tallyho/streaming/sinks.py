@@ -145,8 +145,12 @@ def preview(stream: DataFrame, column: str | None = None, n: int = 10,
             trigger: dict | None = None) -> StreamingQuery:
     """Print the first ``n`` records of each micro-batch on the console."""
     shown = stream.select(column) if column else stream
-    writer = (shown.writeStream.format("console").option("numRows", n)
-              .option("truncate", "false"))
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.limit(n).show(n, truncate=False)
+
+    writer = shown.writeStream.foreachBatch(show)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

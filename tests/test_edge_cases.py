@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tallyho.functions.dates import strict_iso_date
 from tallyho.functions.logs import parse_access_log, strict_url, lenient_url, agent_product
 from tallyho.functions.text import normal_form, space_tokens, utf16_length, hashtags
 from tallyho.operators.ranking import dense_top_n
@@ -125,3 +126,11 @@ def test_session_gap_is_strictly_more_than_thirty_minutes(spark):
     assert out[("b", t0)].session_length == 2
     assert out[("b", t0 + dt.timedelta(seconds=3601))].session_length == 1
     assert out[(None, t0)].session_length == 1
+
+
+def test_fields_end_where_the_text_ends(spark):
+    # made up for this test: line breaks after fields that are well-formed without them
+    dates = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",)], "d string")
+    assert [r[0] for r in dates.select(strict_iso_date(F.col("d"))).collect()] == [dt.date(2024, 1, 2), None]
+    text = spark.createDataFrame([("100",), ("100\n",), ("100\r\r",)], "d string")
+    assert [r[0] for r in text.select(F.col("d").rlike(stocks.DIGITS_RE)).collect()] == [True, False, False]

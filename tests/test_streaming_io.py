@@ -77,6 +77,10 @@ def test_preview_prints_batches(spark, capfd):
     q = preview(stream, "text", 10, trigger={"availableNow": True})
     q.awaitTermination()
     assert q.lastProgress is not None
+    printed = capfd.readouterr().out
+    assert "Batch 0" in printed
+    shown = [line for line in printed.splitlines() if line.startswith("|")]
+    assert len(shown) == 11 * printed.count("Batch ")  # a header and ten rows
 
 
 def test_line_source_delivers_each_line_once_across_restarts(spark):
