@@ -3,16 +3,15 @@ processed to the end of the available data, and the job's output table is return
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.session import checkpoint_root
-from tallyho.sources.tables import table_path
+from tallyho.sources.tables import read_table, table_path
 from tallyho.streaming.line_source import register_line_source
-from tallyho.streaming.sinks import archive, preview, read_batches, write_batch
+from tallyho.streaming.sinks import archive, is_folder, preview, read_batches
 from tallyho.streaming.sources import POST_SCHEMA, LOG_LINE_SCHEMA
 from tallyho.streaming.sql import request_sql_per_batch
 
@@ -28,21 +27,27 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, schema) -> Dat
     """A file stream over table ``name`` (a parquet file or folder of files)."""
     path = table_path(source_dir, name)
     reader = spark.readStream.schema(schema)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(source_dir)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
-def custom_line_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deliver ``text_lines`` through the replayable line source into a parquet table."""
+def custom_line_source(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
+    """Deliver ``text_lines`` through the replayable line source into a parquet table, in
+    ``batches`` runs that go on from one checkpoint."""
     register_line_source(spark)
     work = _workdir(spark, "custom_line_source")
-    stream = (spark.readStream.format("tallyho_lines")
-              .option("path", table_path(source_dir, "text_lines"))
-              .option("numPartitions", 8).load())
-    q = (stream.writeStream.format("parquet").option("path", f"{work}/lines")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    lines = read_table(spark, source_dir, "text_lines").select("line_id", "value")
+    low, high = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if low is None:
+        return lines
+    for up_to in sorted({low + (high - low) * i // batches for i in range(1, batches + 1)}):
+        stream = (spark.readStream.format("tallyho_lines")
+                  .option("path", table_path(source_dir, "text_lines"))
+                  .option("upTo", up_to).load())
+        q = (stream.writeStream.format("parquet").option("path", f"{work}/lines")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+        q.awaitTermination()
     return spark.read.parquet(f"{work}/lines")
 
 
@@ -60,17 +65,9 @@ def preview_posts(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
     """Show the first ``n`` post texts of each micro-batch on the console; returns the rows
     shown, with their batch id."""
     work = _workdir(spark, "preview_posts")
-    q = preview(table_stream(spark, source_dir, "posts", POST_SCHEMA), "text", n,
-                trigger={"availableNow": True})
+    posts = table_stream(spark, source_dir, "posts", POST_SCHEMA).select("post_id", "text")
+    q = preview(posts, "text", n, {"availableNow": True}, f"{work}/shown", f"{work}/checkpoint")
     q.awaitTermination()
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("post_id", "text").limit(n), f"{work}/shown", batch_id)
-
-    q2 = (table_stream(spark, source_dir, "posts", POST_SCHEMA).writeStream
-          .foreachBatch(keep).option("checkpointLocation", f"{work}/checkpoint")
-          .trigger(availableNow=True).start())
-    q2.awaitTermination()
     return read_batches(spark, f"{work}/shown")
 
 

@@ -21,10 +21,11 @@ def running_aggregates(df: DataFrame, order_col: str, sums: Sequence[str] = (),
     """Add ``<prefix><col>`` for each column: its running sum (``sums``) or running maximum
     (``maxes``) over all rows with ``order_col`` up to and including the current one.
 
-    ``order_col`` must be integral and unique per row (e.g. an interval number).
+    ``order_col`` must be integral and unique per row (e.g. an interval number); rows
+    without it are left out.
     """
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")
-    base = df.withColumn("_blk", blk)
+    base = df.where(F.col(order_col).isNotNull()).withColumn("_blk", blk)
     inside = Window.partitionBy("_blk").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.select(
@@ -38,7 +39,8 @@ def running_aggregates(df: DataFrame, order_col: str, sums: Sequence[str] = (),
         "_blk",
         *[F.coalesce(F.sum(f"_bs_{c}").over(before), F.lit(0)).alias(f"_ps_{c}") for c in sums],
         *[F.max(f"_bm_{c}").over(before).alias(f"_pm_{c}") for c in maxes])
-    out = local.join(carried, "_blk")
+    # every block has totals; a left join adds no filter to one side, so both share one scan
+    out = local.join(carried, "_blk", "left")
     for c in sums:
         out = out.withColumn(prefix + c, F.col(f"_ls_{c}") + F.col(f"_ps_{c}"))
     for c in maxes:

@@ -259,13 +259,16 @@ def order_item_subtotal_mismatches(items: DataFrame) -> DataFrame:
 def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct items whose order or product is missing, with a flag for each."""
     order_ids = orders.select(F.col("order_id").alias("_oid")).distinct()
-    product_ids = products.select(F.col("product_id").alias("_pid")).distinct()
+    product = F.col("order_item_product_id")
+    # few products hold most items, so items meet only the ids that the catalogue lacks
+    unknown = (items.select(product.alias("_pid")).distinct()
+               .join(products, F.col("_pid") == F.col("product_id"), "left_anti"))
     flagged = (items.select("order_item_id", "order_item_order_id", "order_item_product_id")
                .join(order_ids, F.col("order_item_order_id") == F.col("_oid"), "left")
-               .join(product_ids, F.col("order_item_product_id") == F.col("_pid"), "left")
+               .join(unknown, product == F.col("_pid"), "left")
                .select("order_item_id",
                        F.col("_oid").isNull().alias("missing_order"),
-                       F.col("_pid").isNull().alias("missing_product")))
+                       (product.isNull() | F.col("_pid").isNotNull()).alias("missing_product")))
     return (flagged.where(F.col("missing_order") | F.col("missing_product"))
             .dropDuplicates(["order_item_id"]))
 

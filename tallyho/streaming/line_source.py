@@ -3,8 +3,13 @@
 The source serves the rows of a parquet table of lines (``line_id bigint, value string``,
 ids rising in delivery order) by ``line_id`` range. An offset is the largest id already
 delivered; each micro-batch covers the ids in ``(start, end]`` that have arrived, split
-into ``numPartitions`` id ranges read in parallel by the executors. Because a batch is
-defined only by its offsets, Spark can replay it after a failure and gets the same rows.
+into id ranges that the executors read in parallel. Because a batch is defined only by its
+offsets, Spark can replay it after a failure and gets the same rows.
+
+Options: ``path``; ``numPartitions``, the least number of ranges in a batch (4);
+``linesPerPartition``, the most ids in a range (1,000,000); ``upTo``, the highest id that
+this run delivers (default: all that is there). A later run with the same checkpoint and a
+higher ``upTo`` goes on from there.
 
 Usage::
 
@@ -14,12 +19,14 @@ Usage::
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
                                     InputPartition)
 
 SOURCE_NAME = "tallyho_lines"
-_BEFORE_FIRST = -1
+_BEFORE_FIRST = -(1 << 63)
 
 
 class LineRange(InputPartition):
@@ -33,71 +40,76 @@ def _dataset(path: str):
     return ds.dataset(path, format="parquet")
 
 
-def _max_line_id(path: str) -> int:
-    """Largest line id present, from parquet row-group statistics (no data read)."""
-    best = _BEFORE_FIRST
+def _id_bounds(path: str) -> tuple[int, int] | None:
+    """Smallest and largest line id present, from parquet row-group statistics (no data is
+    read where a file has them); None for an empty table."""
+    import pyarrow.compute as pc
+    found = []
     for fragment in _dataset(path).get_fragments():
         meta = fragment.metadata
         col = meta.schema.to_arrow_schema().get_field_index("line_id")
-        for i in range(meta.num_row_groups):
-            stats = meta.row_group(i).column(col).statistics
-            if stats is not None and stats.has_min_max:
-                best = max(best, int(stats.max))
-            else:
-                import pyarrow.compute as pc
-                table = fragment.to_table(columns=["line_id"])
-                if table.num_rows:
-                    best = max(best, int(pc.max(table.column("line_id")).as_py()))
-                break
-    return best
+        stats = [meta.row_group(i).column(col).statistics for i in range(meta.num_row_groups)]
+        if all(s is not None and s.has_min_max for s in stats):
+            found += [v for s in stats for v in (s.min, s.max)]
+        else:
+            ends = pc.min_max(fragment.to_table(columns=["line_id"]).column("line_id")).as_py()
+            found += [v for v in ends.values() if v is not None]
+    return (int(min(found)), int(max(found))) if found else None
 
 
 def _read_range(path: str, low: int, high: int):
+    """The record batches with ids in ``(low, high]``, one at a time."""
     import pyarrow.dataset as ds
-    table = _dataset(path).to_table(
+    yield from _dataset(path).to_batches(
         columns=["line_id", "value"],
         filter=(ds.field("line_id") > low) & (ds.field("line_id") <= high))
-    yield from table.to_batches()
-
-
-def _split(low: int, high: int, parts: int) -> list[LineRange]:
-    if high <= low:
-        return []
-    step = max(1, -(-(high - low) // parts))
-    return [LineRange(lo, min(lo + step, high)) for lo in range(low, high, step)]
 
 
-class _StreamReader(DataSourceStreamReader):
+class _Lines:
     def __init__(self, options):
         self.path = options["path"]
         self.parts = int(options.get("numPartitions", "4"))
+        self.most = int(options.get("linesPerPartition", "1000000"))
+        self.up_to = options.get("upTo")
+
+    def last(self) -> int:
+        """The highest id to deliver now."""
+        if self.up_to is not None:
+            return int(self.up_to)
+        bounds = _id_bounds(self.path)
+        return bounds[1] if bounds else _BEFORE_FIRST
+
+    def split(self, low: int, high: int) -> list[LineRange]:
+        """Ranges that cover the ids in ``(low, high]``."""
+        if low == _BEFORE_FIRST:
+            bounds = _id_bounds(self.path)
+            low = bounds[0] - 1 if bounds else high
+        if high <= low:
+            return []
+        step = min(self.most, -(-(high - low) // self.parts))
+        return [LineRange(at, min(at + step, high)) for at in range(low, high, step)]
+
+    def read(self, partition: LineRange) -> Iterator:
+        return _read_range(self.path, partition.low, partition.high)
+
 
+class _StreamReader(_Lines, DataSourceStreamReader):
     def initialOffset(self) -> dict:
         return {"line_id": _BEFORE_FIRST}
 
     def latestOffset(self) -> dict:
-        return {"line_id": _max_line_id(self.path)}
+        return {"line_id": self.last()}
 
     def partitions(self, start: dict, end: dict):
-        return _split(int(start["line_id"]), int(end["line_id"]), self.parts)
-
-    def read(self, partition):
-        return _read_range(self.path, partition.low, partition.high)
+        return self.split(int(start["line_id"]), int(end["line_id"]))
 
     def commit(self, end: dict) -> None:
         """Lines stay in the table, so nothing is released on commit."""
 
 
-class _BatchReader(DataSourceReader):
-    def __init__(self, options):
-        self.path = options["path"]
-        self.parts = int(options.get("numPartitions", "4"))
-
+class _BatchReader(_Lines, DataSourceReader):
     def partitions(self):
-        return _split(_BEFORE_FIRST, _max_line_id(self.path), self.parts) or [LineRange(0, 0)]
-
-    def read(self, partition):
-        return _read_range(self.path, partition.low, partition.high)
+        return self.split(_BEFORE_FIRST, self.last()) or [LineRange(0, 0)]
 
 
 class LineSource(DataSource):

@@ -1,152 +1,96 @@
 """Live clickstream sessions kept per client across micro-batches.
 
-State per key holds the one session still open (start, last time, hit count, first
-URLs). Rows must arrive in time order across batches (the stream is read in arrival
-order); within a batch they are sorted. A row more than ``gap`` after ``last_seen`` closes
-the session and opens a new one. With an event-time timeout at ``last_seen + gap`` the
-state of an idle key is removed once the stream's watermark passes that point.
-
-Every batch publishes the full table of open sessions under
-``<out>/snapshot/batch_id=<id>``: the previous snapshot with this batch's updates applied,
-keeping only sessions seen within ``gap`` of the latest time in the stream.
+Each batch is split into sessions like a table, and these are merged with the sessions that
+the previous batch stored: pieces of one client that lie within ``gap`` of each other are
+one session. A stored session keeps the times of its first clicks, so hits that arrive
+behind newer ones take their right place. No hit is dropped, however late it is; sessions
+stay in store for ``lateness`` after they close, and a hit that comes later than that
+counts as a session of its own.
+
+Every batch publishes all open sessions under ``<out>/snapshot/batch_id=<id>``: those seen
+within ``gap`` of the latest time in the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tallyho.operators.sessions import latest, sessionize
 from tallyho.operators.sliding import seconds
 from tallyho.streaming.sinks import partition_values, read_batch, write_batch
 
-SESSION_OUTPUT = ("ip string, session_start timestamp, last_seen timestamp, "
-                  "session_length long, clickstream array<string>, is_open boolean")
-SESSION_STATE = ("session_start timestamp, last_seen timestamp, session_length long, "
-                 "clickstream array<string>")
-
-
-def _session_updates(gap_s: int, max_clicks: int):
-    gap = pd.Timedelta(seconds=gap_s)
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-               ) -> Iterator[pd.DataFrame]:
-        ip = key[0]
-        if state.hasTimedOut:
-            start, last, length, clicks = state.get
-            state.remove()
-            yield pd.DataFrame([{"ip": ip, "session_start": start, "last_seen": last,
-                                 "session_length": length, "clickstream": list(clicks),
-                                 "is_open": False}])
-            return
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(
-            ["arrival_ts", "seq"], kind="mergesort")
-        current = None
-        if state.exists:
-            s, last, length, clicks = state.get
-            current = [pd.Timestamp(s), pd.Timestamp(last), int(length), list(clicks)]
-        out = []
-        for ts, url in zip(rows["arrival_ts"], rows["url"]):
-            ts = pd.Timestamp(ts)
-            if current is not None and ts - current[1] > gap:
-                out.append((current, False))
-                current = None
-            if current is None:
-                current = [ts, ts, 1, [url]]
-            else:
-                current[1] = ts
-                current[2] += 1
-                if len(current[3]) < max_clicks:
-                    current[3].append(url)
-        out.append((current, True))
-        state.update((current[0], current[1], current[2], current[3]))
-        state.setTimeoutTimestamp(int(current[1].timestamp() * 1000) + gap_s * 1000)
-        yield pd.DataFrame([{"ip": ip, "session_start": c[0], "last_seen": c[1],
-                             "session_length": c[2], "clickstream": c[3], "is_open": o}
-                            for c, o in out])
-
-    return update
-
-
-def session_updates(events: DataFrame, gap: str = "30 minutes", max_clicks: int = 10,
-                    watermark: str = "0 seconds") -> DataFrame:
-    """Streaming session changes from ``ip, arrival_ts, seq, url`` events: the open session
-    of every key seen in a batch (``is_open``) and every session that closed."""
-    return (events.withWatermark("arrival_ts", watermark)
-            .groupBy("ip")
-            .applyInPandasWithState(_session_updates(seconds(gap), max_clicks),
-                                    SESSION_OUTPUT, SESSION_STATE, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def _snapshot_cols() -> list[str]:
-    return ["ip", "session_start", "last_seen", "session_length", "clickstream"]
+STORED_SESSIONS = ("ip string, session_start timestamp, last_seen timestamp, session_length long, "
+                   "clickstream array<struct<arrival_ts: timestamp, seq: long, url: string>>")
+
+
+def merge_sessions(pieces: DataFrame, gap: str | int, max_clicks: int) -> DataFrame:
+    """Join pieces of sessions (columns as in STORED_SESSIONS) that lie within ``gap``.
+
+    A client has few pieces, since those of one batch are more than ``gap`` apart.
+    """
+    client = "PARTITION BY ip ORDER BY session_start, last_seen ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    reach = F.expr(f"max(last_seen) OVER ({client} 1 PRECEDING)")
+    apart = F.unix_micros("session_start") - F.unix_micros("reach") > seconds(gap) * 1_000_000
+    return (pieces.withColumn("reach", reach)
+            .withColumn("opens", F.when(F.col("reach").isNull() | apart, F.col("session_start")))
+            .withColumn("first_seen", F.expr(f"max(opens) OVER ({client} CURRENT ROW)"))
+            .groupBy("ip", "first_seen")
+            .agg(F.max("last_seen").alias("last_seen"),
+                 F.sum("session_length").alias("session_length"),
+                 F.slice(F.sort_array(F.flatten(F.collect_list("clickstream"))), 1, max_clicks)
+                 .alias("clickstream"))
+            .withColumnRenamed("first_seen", "session_start"))
+
+
+def _seen_within(sessions: DataFrame, span_s: int) -> DataFrame:
+    """Sessions last seen at most ``span_s`` seconds before the latest of all."""
+    return sessions.where(F.col("last_seen") >= latest(sessions, "last_seen")
+                          - F.expr(f"INTERVAL {span_s} SECONDS"))
 
 
 def open_sessions_stream(events: DataFrame, out_path: str, checkpoint: str,
                          gap: str = "30 minutes", max_clicks: int = 10,
+                         lateness: str = "10 minutes",
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep sessions per client across batches and publish all open sessions after each."""
-    gap_s = seconds(gap)
-    snap_path = f"{out_path}/snapshot"
+    """Keep sessions per client across batches of ``ip, arrival_ts, seq, url`` events and
+    publish all open sessions after each."""
+    stored_path, snap_path = f"{out_path}/_sessions", f"{out_path}/snapshot"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _previous_snapshot(spark, snap_path, batch_id)
-        updates = batch.select(*_snapshot_cols(), "is_open")
-        touched = updates.select(F.col("ip").isNull().alias("_kn"),
-                                 F.coalesce("ip", F.lit("")).alias("_kv")).distinct()
-        kept = (previous.withColumn("_kn", F.col("ip").isNull())
-                .withColumn("_kv", F.coalesce("ip", F.lit("")))
-                .join(touched, ["_kn", "_kv"], "left_anti").drop("_kn", "_kv"))
-        merged = kept.select(*_snapshot_cols(), "stream_max").unionByName(
-            updates.where("is_open").select(*_snapshot_cols(), F.lit(None).cast("timestamp")
-                                            .alias("stream_max")))
-        top = merged.agg(F.max("last_seen"), F.max("stream_max")).first()
-        latest = max([t for t in top if t is not None], default=None)
-        if latest is None:
-            snap = merged
-        else:
-            cutoff = F.lit(latest) - F.expr(f"INTERVAL {gap_s} SECONDS")
-            snap = (merged.where(F.col("last_seen") >= cutoff)
-                    .withColumn("stream_max", F.lit(latest).cast("timestamp")))
-        write_batch(snap, snap_path, batch_id)
-
-    writer = (session_updates(events, gap, max_clicks).writeStream.outputMode("update")
-              .foreachBatch(handle).option("checkpointLocation", checkpoint))
+        hits = batch.withColumn("hit", F.struct("arrival_ts", "seq", "url")).persist()
+        pieces = sessionize(hits, "ip", "arrival_ts", "seq", "hit", gap, max_clicks)
+        previous = read_batch(spark, stored_path, batch_id - 1, STORED_SESSIONS)
+        if previous is not None:
+            pieces = merge_sessions(
+                _seen_within(previous, seconds(gap) + seconds(lateness)).unionByName(pieces),
+                gap, max_clicks)
+        write_batch(pieces, stored_path, batch_id)
+        hits.unpersist()
+        stored = read_batch(spark, stored_path, batch_id, STORED_SESSIONS)
+        write_batch(_seen_within(stored, seconds(gap))
+                    .withColumn("clickstream", F.col("clickstream.url")), snap_path, batch_id)
+
+    writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-_SNAPSHOT_SCHEMA = ("ip string, session_start timestamp, last_seen timestamp, "
-                    "session_length long, clickstream array<string>, stream_max timestamp")
-
-
-def _previous_snapshot(spark: SparkSession, snap_path: str, batch_id: int) -> DataFrame:
-    """The snapshot published by the previous batch (every batch publishes one)."""
-    previous = read_batch(spark, snap_path, batch_id - 1, _SNAPSHOT_SCHEMA)
-    return previous if previous is not None else spark.createDataFrame([], _SNAPSHOT_SCHEMA)
+def _latest_batch(spark: SparkSession, path: str) -> int:
+    return max(int(v) for v in partition_values(spark, path, "batch_id"))
 
 
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The open sessions published after the most recent batch."""
-    snap_path = f"{out_path}/snapshot"
-    last = max(int(v) for v in partition_values(spark, snap_path, "batch_id"))
-    return read_batch(spark, snap_path, last, _SNAPSHOT_SCHEMA).select(*_snapshot_cols())
-
-
-def session_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-client session state kept in a session query's checkpoint, read with
-    Spark's state-store reader (for a stopped query, or to inspect a running one at its
-    last committed batch): one row per key with a session that has not timed out."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(F.col("key.ip").alias("ip"),
-                        F.col("value.groupState.session_start").alias("session_start"),
-                        F.col("value.groupState.last_seen").alias("last_seen"),
-                        F.col("value.groupState.session_length").alias("session_length"),
-                        F.col("value.groupState.clickstream").alias("clickstream"))
+    path = f"{out_path}/snapshot"
+    return read_batch(spark, path, _latest_batch(spark, path))
+
+
+def session_state(spark: SparkSession, out_path: str) -> DataFrame:
+    """The sessions that the most recent batch stored for the next one: the open ones and
+    those that a late hit may still extend, with the times of their first clicks."""
+    path = f"{out_path}/_sessions"
+    return read_batch(spark, path, _latest_batch(spark, path), STORED_SESSIONS)

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.streaming.sources import CORRUPT_COLUMN, POST_SCHEMA
 
+_COMPLETE = "_COMPLETE"  # marks a whole batch; clusters may turn Spark's own marker off
+
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
@@ -43,22 +45,52 @@ def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
             if st.isDirectory() and st.getPath().getName().startswith(prefix)]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop-compatible file system."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file; readers of the folder ignore names that start with ``_``."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Tie ``path`` to the running stream, whose id lives in its checkpoint.
+
+    Batch ids start at 0 again under a new checkpoint, so its batches would be taken for
+    replays of those that lie here already.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None or path_exists(spark, f"{path}/_query-{query}"):
+        return
+    if has_batches(spark, path):
+        raise ValueError(f"{path} holds the output of another stream or checkpoint; "
+                         "give this one an output folder of its own")
+    _mark(spark, f"{path}/_query-{query}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch under ``batch_id=<id>``.
 
     A batch whose folder is already complete (replayed after its output was committed) is
     not written again; an unfinished attempt of the same batch by this sink is replaced.
+    Inside a stream, output that belongs to another checkpoint is an error.
     """
-    folder = batch_path(path, batch_id)
-    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+    spark, folder = df.sparkSession, batch_path(path, batch_id)
+    _claim(spark, path.rstrip("/"))
+    if path_exists(spark, f"{folder}/{_COMPLETE}"):
         return
     df.write.mode("overwrite").format(fmt).save(folder)
+    _mark(spark, f"{folder}/{_COMPLETE}")
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
     """One batch's rows, or None when that batch wrote nothing under ``path``."""
     folder = batch_path(path, batch_id)
-    if batch_id < 0 or not path_exists(spark, f"{folder}/_SUCCESS"):
+    if batch_id < 0 or not path_exists(spark, f"{folder}/{_COMPLETE}"):
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(folder)
@@ -142,15 +174,22 @@ def archived_total(spark: SparkSession, path: str) -> int:
 # --------------------------------------------------------------------------- preview
 
 def preview(stream: DataFrame, column: str | None = None, n: int = 10,
-            trigger: dict | None = None) -> StreamingQuery:
-    """Print the first ``n`` records of each micro-batch on the console."""
-    shown = stream.select(column) if column else stream
+            trigger: dict | None = None, shown_path: str | None = None,
+            checkpoint: str | None = None) -> StreamingQuery:
+    """Print ``column`` (default: all) of the first ``n`` records of each micro-batch on the
+    console. ``shown_path`` keeps these records, by batch id."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
+        first = batch.limit(n)
+        if shown_path:
+            write_batch(first, shown_path, batch_id)
+            first = read_batch(batch.sparkSession, shown_path, batch_id)
         print(f"Batch {batch_id}")
-        batch.limit(n).show(n, truncate=False)
+        (first.select(column) if column else first).show(n, truncate=False)
 
-    writer = shown.writeStream.foreachBatch(show)
+    writer = stream.writeStream.foreachBatch(show)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyho.streaming.line_source import register_line_source
@@ -111,6 +113,38 @@ def test_line_source_delivers_each_line_once_across_restarts(spark):
     assert sorted(map(tuple, got.collect())) == rows
 
 
+def test_line_source_goes_on_from_one_limit_to_the_next(spark):
+    register_line_source(spark)
+    root = scratch()
+    rows = [(i, f"line {i}") for i in range(-20, 81)]  # made-up lines, ids below zero too
+    land_parquet(spark, rows, "line_id bigint, value string", f"{root}/lines", 2)
+    for up_to in (-5, 30, 80):
+        stream = (spark.readStream.format("tallyho_lines").option("path", f"{root}/lines")
+                  .option("upTo", up_to).option("linesPerPartition", 7).load())
+        stream.writeStream.format("parquet").option("path", f"{root}/out") \
+            .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start() \
+            .awaitTermination()
+        got = sorted(map(tuple, spark.read.parquet(f"{root}/out").collect()))
+        assert got == [r for r in rows if r[0] <= up_to]
+    assert len([n for n in os.listdir(f"{root}/ck/commits") if n.isdigit()]) == 3
+
+
+def test_output_of_another_checkpoint_is_refused(spark):
+    root = scratch()
+    land_parquet(spark, _posts(30), POST_SCHEMA, f"{root}/in", 2)
+
+    def run(checkpoint):
+        stream = spark.readStream.schema(POST_SCHEMA).parquet(f"{root}/in")
+        archive(stream, f"{root}/out", checkpoint, trigger={"availableNow": True}).awaitTermination()
+
+    run(f"{root}/ck")
+    run(f"{root}/ck")
+    assert archived_total(spark, f"{root}/out") == 30
+    with pytest.raises(StreamingQueryException, match="another stream or checkpoint"):
+        run(f"{root}/ck2")
+    assert archived_total(spark, f"{root}/out") == 30
+
+
 def test_kafka_records_decode_to_log_lines(spark):
     from tallyho.plans.weblogs import department_traffic
     from tallyho.streaming.sources import kafka_records_to_lines
