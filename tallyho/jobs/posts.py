@@ -40,5 +40,9 @@ def late_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     return posts.late_posts(_posts(spark, source_dir))
 
 
+def hashtag_cooccurrence_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return posts.hashtag_cooccurrence_daily(_posts(spark, source_dir))
+
+
 def top_hashtags_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return posts.top_hashtags_daily(_posts(spark, source_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.plans import weblogs
-from tallyho.sources.tables import read_table
+from tallyho.sources.tables import read_table, read_tables
 
 
 def _logs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,6 +93,12 @@ def top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
                                        read_table(spark, source_dir, "products"))
 
 
+def product_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weblogs.product_conversion_funnel(
+        _logs(spark, source_dir),
+        *read_tables(spark, source_dir, "products", "recent_orders", "recent_order_items"))
+
+
 def session_duration_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return weblogs.session_duration_by_hour(_logs(spark, source_dir))
 

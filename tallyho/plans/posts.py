@@ -101,6 +101,21 @@ def top_hashtags_daily(posts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, ["day"], [F.desc("hits"), F.asc("hashtag")], k)
 
 
+def hashtag_cooccurrence_daily(posts: DataFrame) -> DataFrame:
+    """Posts per UTC day of ``created_at`` and pair of different hashtags that they hold both.
+
+    Pairs are made within one post, the smaller hashtag first, and counted before the shuffle.
+    """
+    tagged = posts.select(utc_date(F.col("created_at")).alias("day"),
+                          F.array_sort(F.array_distinct(hashtags(F.col("text")))).alias("tags"))
+    pairs = F.flatten(F.transform("tags", lambda a, i: F.transform(
+        F.slice("tags", i + 2, F.size("tags")),
+        lambda b: F.struct(a.alias("hashtag_a"), b.alias("hashtag_b")))))
+    return (tagged.where(F.size("tags") > 1).select("day", F.explode(pairs).alias("pair"))
+            .groupBy("day", "pair.hashtag_a", "pair.hashtag_b")
+            .agg(F.count(F.lit(1)).alias("posts")))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 _LEN16 = ("(coalesce(length(text), 0) + "
@@ -168,6 +183,18 @@ FROM posts
 WHERE (epoch_us(received_at) - epoch_us(created_at)) / 1000000.0 > 60
 """
 
+HASHTAG_COOCCURRENCE_DAILY_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS post, created_at, text FROM posts),
+tags AS (
+  SELECT DISTINCT post, CAST(timezone('UTC', created_at) AS DATE) AS day, tok AS hashtag
+  FROM (SELECT post, created_at, unnest(string_split(text, ' ')) AS tok FROM numbered)
+  WHERE starts_with(tok, '#')
+)
+SELECT a.day, a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS posts
+FROM tags a JOIN tags b ON a.post = b.post AND a.hashtag < b.hashtag
+GROUP BY 1, 2, 3
+"""
+
 TOP_HASHTAGS_DAILY_SQL = _TAGS + """
 SELECT day, hashtag, hits, rank FROM (
   SELECT day, hashtag, hits,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.dates import seconds_between, utc_date, utc_floor
+from tallyho.functions.dates import day_prefix, seconds_between, utc_date, utc_floor
 from tallyho.functions.logs import (
     PARSED_COLUMNS, agent_product, department_of, lenient_url, matches_access_log,
     parse_access_log, status_class, strict_url)
@@ -262,15 +262,43 @@ def late_log_lines(logs: DataFrame, threshold_s: int = 300) -> DataFrame:
             .where(F.col("lag_seconds") > threshold_s))
 
 
-def top_viewed_products(logs: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most viewed catalogue products per day of arrival (2xx product pages)."""
+def product_views(logs: DataFrame) -> DataFrame:
+    """Successful (2xx) requests of product pages as ``seq, day, product_id``."""
     p = parsed_log(logs).where(F.col("matched") & F.col("status").between(200, 299))
     url = strict_url(F.col("matched"), F.col("request"))
-    views = (p.select(utc_date(F.col("arrival_ts")).alias("day"), url.alias("url"))
-             .select("day", F.regexp_extract("url", r"\A/product/([0-9]+)\z", 1)
-                     .try_cast("bigint").alias("product_id"))
-             .where(F.col("product_id").isNotNull())
-             .groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("views")))
+    return (p.select("seq", utc_date(F.col("arrival_ts")).alias("day"), url.alias("url"))
+            .select("seq", "day", F.regexp_extract("url", r"\A/product/([0-9]+)\z", 1)
+                    .try_cast("bigint").alias("product_id"))
+            .where(F.col("product_id").isNotNull()))
+
+
+def product_conversion_funnel(logs: DataFrame, products: DataFrame, orders: DataFrame,
+                              items: DataFrame) -> DataFrame:
+    """Page views and ordered quantity per catalogue product and UTC day, and their ratio.
+
+    Log rows, orders and items that were delivered twice count once. Products that were only
+    viewed or only ordered on a day have 0 on the other side; without views there is no ratio.
+    """
+    known = products.select("product_id").distinct()
+    views = (product_views(logs).dropDuplicates(["seq"]).groupBy("day", "product_id")
+             .agg(F.count(F.lit(1)).alias("views")))
+    days = (orders.dropDuplicates(["order_id"])
+            .select("order_id", day_prefix(F.col("order_date")).alias("day"))
+            .where(F.col("day").isNotNull()))
+    ordered = (items.dropDuplicates(["order_item_id"])
+               .join(days, F.col("order_item_order_id") == F.col("order_id"))
+               .groupBy("day", F.col("order_item_product_id").cast("bigint").alias("product_id"))
+               .agg(F.sum("order_item_quantity").cast("bigint").alias("ordered_quantity")))
+    sides = (views.join(ordered, ["day", "product_id"], "full")
+             .join(known, "product_id", "left_semi").na.fill(0, ["views", "ordered_quantity"]))
+    return sides.select("day", F.col("product_id").cast("bigint").alias("product_id"), "views",
+                        "ordered_quantity",
+                        F.try_divide("ordered_quantity", "views").alias("conversion"))
+
+
+def top_viewed_products(logs: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed catalogue products per day of arrival (2xx product pages)."""
+    views = product_views(logs).groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("views"))
     named = views.join(products.select("product_id", "product_name"), "product_id")
     ranked = top_k(named, ["day"], [F.desc("views"), F.asc("product_id")], k)
     return ranked.select("day", "product_id", "product_name", "views", "rank")
@@ -500,6 +528,31 @@ SELECT day, product_id, product_name, views, rank FROM (
 ) WHERE rank <= 10
 """
 
+PRODUCT_CONVERSION_FUNNEL_SQL = _LOG + f"""
+, v AS (
+  SELECT day, product_id, count(DISTINCT seq) AS views
+  FROM (SELECT seq, CAST(timezone('UTC', arrival_ts) AS DATE) AS day,
+               TRY_CAST(substr({_STRICT_URL}, 10) AS BIGINT) AS product_id
+        FROM r
+        WHERE matched AND status BETWEEN 200 AND 299
+          AND regexp_full_match({_STRICT_URL}, '/product/[0-9]+'))
+  GROUP BY 1, 2
+), o AS (
+  SELECT DISTINCT order_id, CAST(try_strptime(substr(order_date, 1, 10), '%Y-%m-%d') AS DATE) AS day
+  FROM recent_orders
+), i AS (
+  SELECT DISTINCT ON (order_item_id) * FROM recent_order_items
+), q AS (
+  SELECT day, order_item_product_id AS product_id, sum(order_item_quantity) AS quantity
+  FROM i JOIN o ON order_item_order_id = order_id WHERE day IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, CAST(product_id AS BIGINT) AS product_id, coalesce(views, 0) AS views,
+       CAST(coalesce(quantity, 0) AS BIGINT) AS ordered_quantity,
+       CASE WHEN views > 0 THEN coalesce(quantity, 0) / CAST(views AS DOUBLE) END AS conversion
+FROM v FULL JOIN q USING (day, product_id)
+WHERE product_id IN (SELECT product_id FROM products)
+"""
+
 SESSION_DURATION_BY_HOUR_SQL = _SESSIONS + """
 SELECT make_timestamp((epoch_us(session_start) // 3600000000) * 3600000000) AS hour_start,
        count(*) AS sessions,

@@ -12,6 +12,7 @@ from tests.sqlcheck import assert_same, duck_connection
 CASES = [
     (stock_jobs.stock_daily_returns, stock_plans.STOCK_DAILY_RETURNS_SQL),
     (weblog_jobs.session_duration_by_hour, weblog_plans.SESSION_DURATION_BY_HOUR_SQL),
+    (weblog_jobs.product_conversion_funnel, weblog_plans.PRODUCT_CONVERSION_FUNNEL_SQL),
     (weblog_jobs.client_share_per_hour, weblog_plans.CLIENT_SHARE_PER_HOUR_SQL),
 ]
 

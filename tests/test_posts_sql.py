@@ -15,6 +15,7 @@ CASES = [
     (jobs.post_volume_per_minute, plans.POST_VOLUME_PER_MINUTE_SQL),
     (jobs.posts_by_language, plans.POSTS_BY_LANGUAGE_SQL),
     (jobs.late_posts, plans.LATE_POSTS_SQL),
+    (jobs.hashtag_cooccurrence_daily, plans.HASHTAG_COOCCURRENCE_DAILY_SQL),
     (jobs.top_hashtags_daily, plans.TOP_HASHTAGS_DAILY_SQL),
 ]
 
