@@ -70,6 +70,7 @@ def load_tokenizer(path: str | None = None):
     token holds characters from both sides of a turn's edge."""
     from tokenizers import Tokenizer, processors
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     tokenizer.add_special_tokens([TURN, TEXT, END])
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
@@ -122,15 +123,15 @@ def _digest(batches):
 
     for batch in batches:
         out = []
-        for row in batch.to_pylist():
-            turns = parse(row["formatted"])
-            learned = text_under_mask(row["formatted"], *(np.array(row[c], t) for c, t in (
-                ("token_starts", np.int64), ("token_ends", np.int64), ("loss_mask", bool))))
+        ids, texts, *tokens = batch.columns
+        for i, (conv_id, formatted) in enumerate(zip(ids.to_pylist(), texts.to_pylist(), strict=True)):
+            turns = parse(formatted)
+            learned = text_under_mask(formatted, *(c[i].values.to_numpy(zero_copy_only=False) for c in tokens))
             out.append({
-                "conv_id": row["conv_id"], "n_turns": len(turns),
+                "conv_id": conv_id, "n_turns": len(turns),
                 "turns_sha256": hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
                 "loss_chars": len(learned), "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
-                "formatted_chars": len(row["formatted"])})
+                "formatted_chars": len(formatted)})
         yield pa.RecordBatch.from_pylist(out, pa.schema([
             ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
             ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]))
