@@ -34,6 +34,7 @@ class WordEncoder:
     def __init__(self, path: str | None, end_id: int, most: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
         self.end_id, self.most = end_id, most
         self.clear()
@@ -54,7 +55,7 @@ class WordEncoder:
         for i in range(0, len(new), 20_000):
             at = first[new[i:i + 20_000]]
             strings = [texts.data[s:e].tobytes().decode() for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
-            found = [c.ids for c in self.tokenizer.encode_batch(strings, add_special_tokens=False)]
+            found = [c.ids for c in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(f) for f in found]))
             self.ids = np.append(self.ids, np.array([t for f in found for t in f], np.uint32))
         merged = np.append(self.keys, keys[new])
