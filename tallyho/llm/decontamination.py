@@ -1,8 +1,9 @@
 """Find benchmark passages in documents, also with words replaced, by spaced-seed hashing.
 
-A seed is a fixed mask over ``SPAN`` neighbouring words that ignores some of them. Where a
-document and a benchmark item agree on the words that one mask looks at, the words around
-the hit are compared one by one.
+A seed is a fixed mask over neighbouring words that ignores some of them. Where a document
+and a benchmark item agree on the words that one mask looks at, the words around the hit are
+compared one by one. The masks are chosen together: wherever words are replaced in a stretch
+with 13 equal words or more, and four in five of its words equal, one of the masks fits.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyho.llm.words import mix, text_blocks, words_of
 
-MASKS = ("11111111", "110110011011", "101011010111", "111010010111")
-SPAN = max(map(len, MASKS))
+MASKS = ("11111111", "111101011", "110010001111", "10100110111", "1101110000101")
 BLOCK_WORDS = 2_000_000
 _FILTER_BITS = 22
 

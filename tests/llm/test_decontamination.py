@@ -1,6 +1,8 @@
 import random
 
-from tallyho.llm.decontamination import benchmark_overlaps
+import numpy as np
+
+from tallyho.llm.decontamination import MASKS, benchmark_overlaps
 
 
 def test_finds_passages_with_replaced_words(spark, make_docs):
@@ -47,3 +49,15 @@ def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlaps(make_docs([]), none).count() == 0
     assert benchmark_overlaps(make_docs(["a b c d e f g h i j k l m n"]), none).count() == 0
+
+
+def test_some_mask_fits_every_stretch_with_four_in_five_words_equal():
+    # fewest replaced words in n that leave no mask a place, by which of the last 13 are replaced;
+    # a longer stretch has a half with as many equal words in five
+    last = np.arange(1 << 13)
+    fits = np.any([last & int(mask, 2) == 0 for mask in MASKS], axis=0)
+    fewest = np.where(last == last[-1], 0, 1000)
+    for n in range(1, 100):
+        fewest = np.minimum(fewest[last >> 1], fewest[last >> 1 | 1 << 12]) + (last & 1)
+        fewest[fits] = 1000
+        assert n - fewest.min() < 13 or 5 * fewest.min() > n
