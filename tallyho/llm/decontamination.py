@@ -31,14 +31,17 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return mix(out)
 
 
-def best_overlap(same: np.ndarray, penalty: int = 4) -> tuple[int, int, int]:
-    """The stretch [start, end) in which equal words most outweigh ``penalty`` times the
-    others, so at least penalty / (penalty + 1) of its words are equal; and their number."""
-    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -penalty))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    start = int(total[:end + 1][::-1].argmin())
-    return end - start, end, int(same[end - start:end].sum())
+def fullest_overlap(same: np.ndarray, penalty: int = 4) -> tuple[int, int, int]:
+    """Of all stretches [start, end) with at most one other word for every ``penalty`` equal
+    ones, the one with the most equal words; and their number."""
+    equal = np.concatenate([[0], np.cumsum(same)])
+    total = (penalty + 1) * equal - penalty * np.arange(len(equal))
+    # from each start, the last end at which the total hasn't fallen
+    highest = np.maximum.accumulate(total[::-1])
+    end = len(same) - np.searchsorted(highest, total)
+    start = int((equal[end] - equal).argmax())
+    inside = start + np.flatnonzero(same[start:end[start]])
+    return (int(inside[0]), int(inside[-1]) + 1, len(inside)) if len(inside) else (0, 0, 0)
 
 
 class SeedIndex:
@@ -97,7 +100,7 @@ def _scan(index: SeedIndex, least_words: int):
                 for r, item, shift in lines.tolist():
                     low = max(index.splits[item], words.splits[r] - shift)
                     high = min(index.splits[item + 1], words.splits[r + 1] - shift)
-                    start, end, same = best_overlap(index.words[low:high] == words.hash[low + shift:high + shift])
+                    start, end, same = fullest_overlap(index.words[low:high] == words.hash[low + shift:high + shift])
                     size = index.splits[item + 1] - index.splits[item]
                     if same >= min(least_words, size):
                         found.append((r, item, low + shift + start - words.splits[r], end - start, same))

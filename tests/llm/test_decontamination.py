@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from tallyho.llm.decontamination import MASKS, benchmark_overlaps
+from tallyho.llm.decontamination import MASKS, benchmark_overlaps, fullest_overlap
 
 
 def test_finds_passages_with_replaced_words(spark, make_docs):
@@ -27,6 +27,31 @@ def test_finds_passages_with_replaced_words(spark, make_docs):
         assert sum(w in items[r.item_id] for w in words) >= r.n_equal >= 0.8 * r.n_words
 
 
+def test_overlap_has_the_most_equal_words():
+    rng = np.random.default_rng(4)
+    for _ in range(400):
+        same = rng.random(rng.integers(0, 30)) < rng.choice([0.5, 0.8, 0.9])
+        start, end, n = fullest_overlap(same)
+        sums = [same[i:j].sum() for i in range(len(same)) for j in range(i + 1, len(same) + 1) if 5 * same[i:j].sum() >= 4 * (j - i)]
+        assert n == same[start:end].sum() == max(sums, default=0)
+        assert 5 * n >= 4 * (end - start)
+
+
+def test_finds_short_items_with_two_replaced_words(spark, make_docs):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(20000)}" for _ in range(rng.randrange(18, 25))] for _ in range(150)]
+    docs = []
+    for item in items:
+        text = list(item)
+        for k in rng.sample(range(len(text)), 2):
+            text[k] = "other"
+        docs.append("before it " + " ".join(text) + " after it")
+    docs[0] = " ".join("other" if k in (2, 15) else w for k, w in enumerate(items[0][:18]))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    rows = benchmark_overlaps(make_docs(docs), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(len(items))}
+
+
 def test_equals_plain_search_on_the_test_tables(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     bench = spark.read.parquet(f"{sf001}/benchmark.parquet")
@@ -61,3 +86,10 @@ def test_some_mask_fits_every_stretch_with_four_in_five_words_equal():
         fewest = np.minimum(fewest[last >> 1], fewest[last >> 1 | 1 << 12]) + (last & 1)
         fewest[fits] = 1000
         assert n - fewest.min() < 13 or 5 * fewest.min() > n
+
+
+def test_finds_regular_replacements_at_every_distance(spark, make_docs):
+    item = [f"w{i}" for i in range(40)]
+    docs = [" ".join("other" if k % step == first else w for k, w in enumerate(item)) for step in range(5, 20) for first in range(step)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_overlaps(make_docs(docs), bench).collect()} == set(range(len(docs)))
