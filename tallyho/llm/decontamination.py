@@ -119,7 +119,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Returns doc_id, item_id, first_word (0-based), n_words and n_equal for every alignment of
     a document with an item in which at least ``least_words`` words, or all of a shorter
     item, are equal and at least four in five of the stretch. Words are runs without ASCII
-    white space, A-Z read as a-z. An item needs 8 words to be found. Null and empty texts
+    white space, and letter case is ignored. An item needs 8 words to be found. Null and empty texts
     overlap with nothing; rows that repeat are reported for each row; items without an id
     are left out. Without documents or items the result is empty.
 
@@ -127,8 +127,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items mean more blocks, each of which meets all documents.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text")) \
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(F.col(text_col).cast("string")).alias("text"))
+    items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.lower(F.col(item_text_col).cast("string")).alias("text")) \
         .where("item_id is not null")
     letters = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-letters // (6 * BLOCK_WORDS)))

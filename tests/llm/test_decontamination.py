@@ -93,3 +93,10 @@ def test_finds_regular_replacements_at_every_distance(spark, make_docs):
     docs = [" ".join("other" if k % step == first else w for k, w in enumerate(item)) for step in range(5, 20) for first in range(step)]
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     assert {r.doc_id for r in benchmark_overlaps(make_docs(docs), bench).collect()} == set(range(len(docs)))
+
+
+def test_ignores_the_case_of_accented_letters(spark, make_docs):
+    item = "él pidió más café según costó aquí también después quizás jamás volvió así"
+    bench = spark.createDataFrame([(1, item), (2, "ÉTÉ ÇA OÙ DÉJÀ VOILÀ ŒUVRE TÊTE FORÊT NOËL")], "item_id long, text string")
+    docs = make_docs([item.upper(), "été ça où déjà voilà œuvre tête forêt noël"])
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, bench).collect()} == {(0, 1), (1, 2)}
