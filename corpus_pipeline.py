@@ -14,6 +14,9 @@ from tallyho.llm.scratch import Scratch
 from tallyho.sources.tables import read_table
 
 
+PASSAGE_WORDS = 51
+
+
 def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Documents whose id is among ``ids`` (left_semi) or isn't (left_anti); null is an id."""
     return docs.join(ids.select(F.col("doc_id").alias("found_id")), F.col("doc_id").eqNullSafe(F.col("found_id")), how)
@@ -32,8 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents without the passages that stand elsewhere; those with nothing left go."""
-    cleaned = remove_repeated_passages(docs, whole_characters=True, carry=True).where("octet_length(kept) > 0")
+    """All documents without the passages of over 50 words that stand elsewhere; those with
+    nothing left go."""
+    shortest = 2 * PASSAGE_WORDS - 1  # words of one letter and the blanks between them
+    cleaned = remove_repeated_passages(docs, length=shortest, least_words=PASSAGE_WORDS, whole_characters=True, carry=True) \
+        .where("octet_length(kept) > 0")
     text = F.col("kept").cast("string")
     new = {"text": text, "n_chars": F.length(text)}
     return cleaned.select(*((new[c].cast(kind) if c in new else F.col("row")[c]).alias(c) for c, kind in docs.dtypes))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.scratch import Scratch
-from tallyho.llm.words import Texts, all_span_hashes, byte_sums, mix, span_hash, text_blocks
+from tallyho.llm.words import Texts, all_span_hashes, byte_sums, mix, span_hash, text_blocks, words_of
 
 GRAM = 32
 STRIP = 16
@@ -169,7 +169,19 @@ def merge(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
 
 
-def _cut(whole_characters: bool, carried: int):
+def long_stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray, length: int,
+                   least_words: int, least_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join the spans whose windows of ``length`` bytes follow each other, and keep those with
+    ``least_words`` whole words or ``least_bytes`` bytes."""
+    start, end = merge(start, end - length + 1)
+    end = end + length - 1
+    words = words_of(Texts(0, data, np.array([0, len(data)])))
+    whole = np.searchsorted(words.end, end, side="right") - np.searchsorted(words.start, start)
+    keep = (whole >= least_words) | (end - start >= least_bytes)
+    return start[keep], end[keep]
+
+
+def _cut(length: int, least_words: int, least_bytes: int, whole_characters: bool, carried: int):
     def rows(batches):
         for batch in batches:
             spans = batch.column(2)
@@ -180,7 +192,11 @@ def _cut(whole_characters: bool, carried: int):
                     found = spans[texts.first + i].values
                     start = end = np.zeros(0, np.int64)
                     if found is not None and len(found):
-                        start, end = merge(found.field(0).to_numpy(), found.field(1).to_numpy())
+                        start, end = found.field(0).to_numpy(), found.field(1).to_numpy()
+                        if least_words:
+                            start, end = long_stretches(data, start, end, length, least_words, least_bytes)
+                    if len(start):
+                        start, end = merge(start, end)
                         if whole_characters:
                             inside = np.append(data & 0xC0 == 0x80, False)
                             for _ in range(3):
@@ -244,7 +260,8 @@ def repeated_runs(found: DataFrame, source: DataFrame, scratch: Scratch, length:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = 400, whole_characters: bool = False, carry: bool = False) -> DataFrame:
+                             length: int = 400, whole_characters: bool = False, carry: bool = False,
+                             least_words: int = 0, least_bytes: int = 400) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes (at least ``2 * GRAM``)
     that also starts anywhere else, in another text or the same one, overlaps included.
 
@@ -255,6 +272,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     valid UTF-8. ``carry`` adds ``row``, a struct of the input row's columns other than the
     text. Rows that repeat, with or without an id, count as texts of their own. An
     empty table gives an empty result.
+
+    With ``least_words``, a stretch in which every string of ``length`` bytes is repeated goes
+    only if it has that many whole words, or ``least_bytes`` bytes for texts with long words
+    or none. ``length`` must then be no more than so many words can take.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
@@ -275,4 +296,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         schema += f", row {source.schema['row'].dataType.simpleString()}"
     return source.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left") \
         .select("doc_id", "text", "spans", *(["row"] if carry else [])) \
-        .mapInArrow(_cut(whole_characters, len(carried)), schema)
+        .mapInArrow(_cut(length, least_words, least_bytes, whole_characters, len(carried)), schema)

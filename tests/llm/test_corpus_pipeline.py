@@ -33,3 +33,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept["benchmark leaks"] == [-1, *range(40), 42, 43]
     assert sorted(set(kept["packing"])) == kept["benchmark leaks"]
     assert pipeline.run(spark, str(tmp_path)).count() == len(kept["packing"])
+
+
+def test_repeated_passages_are_measured_in_words(spark):
+    rng = random.Random(5)
+    new = lambda n, size: " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size)) for _ in range(n))
+    letters, short, fewer, long = new(51, 1), new(51, 3), new(45, 5), new(40, 11)
+    texts = [f"{new(60, 6)} {shared} {new(60, 6)}" for shared in (letters, short, fewer, long) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    for i, shared in enumerate((letters, short, fewer, long)):
+        for doc in (2 * i, 2 * i + 1):
+            if shared is fewer:
+                assert left[doc] == texts[doc]
+            else:
+                assert len(texts[doc]) - len(left[doc]) >= len(shared)
