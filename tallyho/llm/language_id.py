@@ -21,6 +21,7 @@ ORDER = 5
 SAMPLE_DOCS = 1000
 SAMPLE_WORDS = 60_000
 _CALIBRATION = 200
+_CALIBRATION_SHARE = _CALIBRATION / (SAMPLE_DOCS + _CALIBRATION)
 _START, _END = "\x02", "\x03"
 
 
@@ -191,28 +192,35 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Train on about ``SAMPLE_DOCS`` documents of each language, chosen by a hash of their id,
     and of their words the ``SAMPLE_WORDS`` most frequent; both bounds hold for any input.
 
-    About ``_CALIBRATION`` more documents of each language set how sharply costs turn into a
-    score, and the bits per letter beyond which a text counts as none of the languages.
+    Before that, a sixth of each language's documents, at least one and at most about
+    ``_CALIBRATION``, is set aside. They set how sharply costs turn into a score, and the bits
+    per letter beyond which a text counts as none of the languages. A language with a single
+    document is trained on it and takes the widest limit of the others.
     Rows without a language or text are passed over. The number of languages must be small.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("low"), F.max(draw).alias("high")).collect()
     if not sizes:
         return LanguageModels([])
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("lang")]
-    words = labelled.where(draw * size < SAMPLE_DOCS) \
+    # documents drawn up to ``aside`` calibrate, those after it up to ``end`` train
+    aside = {r["lang"]: max(r["low"], min(_CALIBRATION_SHARE, _CALIBRATION / r["n"])) for r in sizes}
+    for r in sizes:
+        if aside[r["lang"]] >= r["high"]:
+            aside[r["lang"]] = r["low"] if r["low"] < r["high"] else -1.0
+    end = {r["lang"]: aside[r["lang"]] + SAMPLE_DOCS / r["n"] for r in sizes}
+    of_language = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("lang")]
+    words = labelled.where((draw > of_language(aside)) & (draw <= of_language(end))) \
         .select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")) \
         .groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    counts: dict[str, dict[str, int]] = {language: {} for language in sizes}
+    counts: dict[str, dict[str, int]] = {r["lang"]: {} for r in sizes}
     for r in words.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_WORDS).collect():
         if word := letters_only(r["word"]):
             counts[r["lang"]][word] = counts[r["lang"]].get(word, 0) + r["count"]
     models = train(counts)
-    trial = labelled.where((draw * size >= SAMPLE_DOCS) & (draw * size < SAMPLE_DOCS + _CALIBRATION))
-    _calibrate(models, trial)
+    _calibrate(models, labelled.where(draw <= of_language(aside)))
     return models
 
 
@@ -231,6 +239,7 @@ def _calibrate(models: LanguageModels, labelled: DataFrame) -> None:
     models.sharpness = float(min(loss, key=loss.get))
     for i in np.unique(own):
         models.most_bits[i] = 1.25 * -costs[own == i, i].min()
+    models.most_bits[np.isinf(models.most_bits)] = models.most_bits[np.unique(own)].max()
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -42,3 +42,16 @@ def test_odd_texts(spark, make_docs):
     assert identify_language(make_docs([]), models).count() == 0
     nothing = learn_languages(labelled.where("false"))
     assert [r.lang_pred for r in identify_language(make_docs(["the"]), nothing).collect()] == ["und"]
+
+
+def test_small_languages_are_calibrated(spark, make_docs):
+    rng = np.random.default_rng(3)
+    draw = lambda letters: " ".join("".join(rng.choice(list(letters), rng.integers(2, 6))) for _ in range(60))
+    labelled = make_docs([draw("abcde") for _ in range(30)] + [draw("fghij") for _ in range(3)] + [draw("klmno")]) \
+        .withColumn("lang", F.when(F.col("doc_id") < 30, "x").when(F.col("doc_id") < 33, "y").otherwise("z"))
+    models = learn_languages(labelled)
+    assert np.isfinite(models.most_bits).all()
+    texts = [draw("abcde"), draw("fghij"), draw("klmno"), draw("pqrstuvw")]
+    rows = {r.doc_id: r for r in identify_language(make_docs(texts), models).collect()}
+    assert [rows[i].lang_pred for i in range(3)] == ["x", "y", "z"]
+    assert [rows[i].foreign for i in (0, 3)] == [False, True]
