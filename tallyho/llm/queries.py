@@ -13,6 +13,7 @@ from tallyho.llm.packing import pack_documents
 from tallyho.llm.quality_rules import score_quality
 from tallyho.llm.repeated_passages import remove_repeated_passages
 from tallyho.llm.sharding import shard_by_size
+from tallyho.llm.toxicity import learn_toxicity, score_toxicity
 from tallyho.sources.tables import read_table
 
 
@@ -68,3 +69,13 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
     scored = score_texts(read_table(spark, source_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a fifth of the documents is kept out of the training."""
+    documents, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    model = learn_toxicity(documents.where(~held_out), labels.where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
