@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.decontamination import benchmark_overlaps
+from tallyho.llm.hard_negatives import hard_negatives
 from tallyho.llm.language_id import identify_language, learn_languages
 from tallyho.llm.language_model import score_texts
+from tallyho.llm.merkle_manifest import folded_root, manifest, proof_digests, record_digest
 from tallyho.llm.near_duplicates import near_duplicates
 from tallyho.llm.packing import pack_documents
 from tallyho.llm.quality_rules import score_quality
@@ -79,3 +81,27 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds once half of the documents have
+    lost their line feeds."""
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    documents = read_table(spark, source_dir, "documents") \
+        .withColumn("leaf_now", record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text))
+    proven = manifest(documents, ["doc_id", "source", "lang", "n_chars", "text"], "source", "doc_id", keep=["leaf_now"]) \
+        .withColumn("folded_root", folded_root(F.col("leaf_now"), F.col("proof")))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_digests(F.col("proof")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def embedding_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, in fixed-point numbers. Every seventh row has a
+    wrong label, as in data labelled by machine."""
+    rows = read_table(spark, source_dir, "embeddings") \
+        .where("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = rows.select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives(rows, F.col("vec_id") % 50 == 0, id_col="vec_id")
