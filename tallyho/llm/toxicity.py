@@ -92,7 +92,8 @@ class ToxicityModel:
 
 
 def _feature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the distinct features of each text (columns: order, target, text)."""
+    """Pack the distinct features of each text and the bias (columns: place, target, text)."""
+    bias = np.int32(_BIAS).tobytes()
     for batch in batches:
         for texts in text_blocks(batch.column(2)):
             row, feature = text_features(texts)
@@ -101,7 +102,7 @@ def _feature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             packed = (present & (_BIAS - 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(texts.first, len(texts)), batch.column(1).slice(texts.first, len(texts)),
-                 pa.array([packed[s:e].tobytes() for s, e in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
+                 pa.array([packed[s:e].tobytes() + bias for s, e in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
                 ["place", "target", "features"])
 
 
@@ -109,7 +110,7 @@ def _fit(passes: int):
     def weights(batches):
         rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)]
         rows.sort()
-        sets = [(np.append(np.frombuffer(packed, np.int32), _BIAS), target) for _, target, packed in rows]
+        sets = [(np.frombuffer(packed, np.int32), target) for _, target, packed in rows]
         model = FtrlProximal(_BIAS + 1)
         for turn in range(passes if sets else 0):
             for i in np.random.default_rng(turn).permutation(len(sets)):
