@@ -6,6 +6,8 @@ as written. Post length counts UTF-16 code units, NULL text counting 0.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,21 +43,26 @@ def interval_lengths(posts: DataFrame, interval: str = "1 second") -> DataFrame:
                  F.max("len").alias("longest")))
 
 
+def running_lengths(per_interval: DataFrame, interval: str, before: Mapping[str, int] | None = None) -> DataFrame:
+    """Running values over the totals of :func:`interval_lengths`, in time order, with the
+    ``interval`` number. ``before`` holds the running values that they go on from."""
+    width, before = seconds(interval), before or {}
+    run = running_aggregates(per_interval.withColumn("peak", F.col("chars")), "interval", sums=["posts", "chars"],
+                             maxes=["longest", "peak"], block_size=max(1, 3600 // width), prefix="r_")
+    posts = (F.col("r_posts") + before.get("total_posts", 0)).cast("bigint")
+    chars = (F.col("r_chars") + before.get("total_chars", 0)).cast("bigint")
+    most = lambda c, name: F.greatest(F.col(c).cast("bigint"), F.lit(before.get(name)).cast("bigint"))
+    return run.select(
+        "interval", F.timestamp_micros(F.col("interval") * F.lit(width * 1_000_000)).alias("interval_start"),
+        posts.alias("total_posts"), chars.alias("total_chars"), (chars / posts).cast("bigint").alias("avg_length"),
+        most("r_longest", "longest_post").alias("longest_post"),
+        most("r_peak", "peak_interval_chars").alias("peak_interval_chars"))
+
+
 def post_length_stats(posts: DataFrame, interval: str = "1 second") -> DataFrame:
     """Running post count, characters, integer average, longest post and the largest
     single-interval character total, per interval in time order."""
-    width = seconds(interval)
-    per = interval_lengths(posts, interval).withColumn("peak", F.col("chars"))
-    run = running_aggregates(per, "interval", sums=["posts", "chars"],
-                             maxes=["longest", "peak"], block_size=max(1, 3600 // width),
-                             prefix="r_")
-    return run.select(
-        F.timestamp_micros(F.col("interval") * F.lit(width * 1_000_000)).alias("interval_start"),
-        F.col("r_posts").cast("bigint").alias("total_posts"),
-        F.col("r_chars").cast("bigint").alias("total_chars"),
-        (F.col("r_chars").cast("bigint") / F.col("r_posts")).cast("bigint").alias("avg_length"),
-        F.col("r_longest").cast("bigint").alias("longest_post"),
-        F.col("r_peak").cast("bigint").alias("peak_interval_chars"))
+    return running_lengths(interval_lengths(posts, interval), interval).drop("interval")
 
 
 def hashtag_counts_per_hour(posts: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
-def _claim(spark: SparkSession, path: str) -> None:
+def claim(spark: SparkSession, path: str) -> None:
     """Tie ``path`` to the running stream, whose id lives in its checkpoint.
 
     Batch ids start at 0 again under a new checkpoint, so its batches would be taken for
@@ -66,7 +66,7 @@ def _claim(spark: SparkSession, path: str) -> None:
     query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     if query is None or path_exists(spark, f"{path}/_query-{query}"):
         return
-    if has_batches(spark, path):
+    if has_batches(spark, path) or partition_values(spark, path, "range"):
         raise ValueError(f"{path} holds the output of another stream or checkpoint; "
                          "give this one an output folder of its own")
     _mark(spark, f"{path}/_query-{query}")
@@ -80,7 +80,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     Inside a stream, output that belongs to another checkpoint is an error.
     """
     spark, folder = df.sparkSession, batch_path(path, batch_id)
-    _claim(spark, path.rstrip("/"))
+    claim(spark, path.rstrip("/"))
     if path_exists(spark, f"{folder}/{_COMPLETE}"):
         return
     df.write.mode("overwrite").format(fmt).save(folder)

@@ -1,78 +1,62 @@
 """Running post-length statistics across micro-batches and restarts.
 
-One-second intervals are a streaming tumbling aggregate emitted once closed (append
-mode), so each batch carries the intervals that just closed, later than all earlier
-ones. Running values continue from the carry row the previous batch stored (every
-running column is non-decreasing, so the carry is the largest value so far); each batch
-reads one row, however long the stream has run.
+Posts are totalled per interval of arrival, and these totals are stored. A batch publishes the
+running values anew from the first interval that it changed on: they start from the values
+published for the interval before. So late posts correct all later totals, and a batch in
+order costs no more than its own intervals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyho.functions.text import utf16_length
-from tallyho.operators.running import running_aggregates
 from tallyho.operators.sliding import seconds
-from tallyho.streaming.sinks import read_batch, write_batch
+from tallyho.plans.posts import interval_lengths, running_lengths
+from tallyho.streaming.ranges import RangeTable
 
-_US = 1_000_000
 RUNNING = ("total_posts", "total_chars", "longest_post", "peak_interval_chars")
 
 
-def post_length_stats_stream(posts: DataFrame, out_path: str, checkpoint: str,
-                             interval: str = "1 second", watermark: str = "0 seconds",
+def post_length_stats_stream(posts: DataFrame, out_path: str, checkpoint: str, interval: str = "1 second",
                              trigger: dict | None = None) -> StreamingQuery:
-    width = seconds(interval)
-    per_interval = (posts.withWatermark("received_at", watermark)
-                    .select("received_at", utf16_length(F.col("text")).alias("len"))
-                    .groupBy(F.window("received_at", f"{width} seconds").alias("_win"))
-                    .agg(F.count(F.lit(1)).alias("posts"), F.sum("len").alias("chars"),
-                         F.max("len").alias("longest"))
-                    .select(F.floor(F.unix_micros(F.col("_win.start")) / F.lit(width * _US))
-                            .cast("bigint").alias("interval"), "posts", "chars", "longest"))
-    stats_path, carry_path = f"{out_path}/stats", f"{out_path}/_carry"
-    carry_schema = ", ".join(f"{c} bigint" for c in RUNNING)
+    """Publish the running statistics after each batch; read them with :func:`published_stats`."""
+    width = max(1, 3600 // seconds(interval))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carry = [0, 0, None, None]
-        previous = read_batch(spark, carry_path, batch_id - 1, carry_schema)
-        if previous is not None:
-            row = previous.first()
-            carry = [row[0] or 0, row[1] or 0, row[2], row[3]]
-        run = running_aggregates(batch.withColumn("peak", F.col("chars")), "interval",
-                                 sums=["posts", "chars"], maxes=["longest", "peak"],
-                                 block_size=max(1, 3600 // width), prefix="r_")
-        posts_total = F.col("r_posts") + F.lit(carry[0])
-        chars_total = F.col("r_chars") + F.lit(carry[1])
-        out = run.select(
-            F.timestamp_micros(F.col("interval") * F.lit(width * _US)).alias("interval_start"),
-            posts_total.cast("bigint").alias("total_posts"),
-            chars_total.cast("bigint").alias("total_chars"),
-            (chars_total.cast("bigint") / posts_total).cast("bigint").alias("avg_length"),
-            F.greatest(F.col("r_longest"), F.lit(carry[2]).cast("bigint"))
-            .cast("bigint").alias("longest_post"),
-            F.greatest(F.col("r_peak"), F.lit(carry[3]).cast("bigint"))
-            .cast("bigint").alias("peak_interval_chars"))
-        write_batch(out, stats_path, batch_id)
-        # every running column only grows: the carry for the next batch is their maximum
-        written = read_batch(spark, stats_path, batch_id)
-        row = written.agg(*[F.max(c) for c in RUNNING]).first()
-        nxt = [row[0] if row[0] is not None else carry[0],
-               row[1] if row[1] is not None else carry[1],
-               row[2] if row[2] is not None else carry[2],
-               row[3] if row[3] is not None else carry[3]]
-        write_batch(spark.createDataFrame([tuple(nxt)], carry_schema), carry_path, batch_id)
-
-    writer = (per_interval.writeStream.outputMode("append").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
+        totals = RangeTable(spark, f"{out_path}/_intervals", "interval", width)
+        stats = RangeTable(spark, f"{out_path}/stats", "interval", width)
+        own = interval_lengths(batch, interval).where("interval is not null").persist()
+        first = own.agg(F.min("interval")).first()[0]
+        if first is not None:
+            totals.add(own, batch_id)
+            later = totals.read(batch_id, [r for r in totals.ranges() if r >= first // width]).where(F.col("interval") >= first) \
+                .groupBy("interval").agg(F.sum("posts").alias("posts"), F.sum("chars").alias("chars"), F.max("longest").alias("longest"))
+            stats.add(running_lengths(later, interval, _published_before(stats, first, batch_id)), batch_id)
+        own.unpersist()
+
+    writer = posts.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-def published_stats(spark, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/stats").drop("batch_id")
+def _published_before(stats: RangeTable, first: int, batch_id: int) -> dict[str, int]:
+    """The running values up to the interval ``first``, as of the batch before; empty if there
+    is no earlier interval."""
+    at = first // stats.width
+    for ranges in ([at], [r for r in stats.ranges() if r < at][-1:]):
+        rows = stats.read(batch_id - 1, ranges)
+        row = rows and rows.where(F.col("interval") < first).orderBy(F.desc("interval"), F.desc("batch_id")).first()
+        if row:
+            return {c: row[c] for c in RUNNING}
+    return {}
+
+
+def published_stats(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest values of every interval."""
+    columns = ("interval_start", "total_posts", "total_chars", "avg_length", "longest_post", "peak_interval_chars")
+    return spark.read.parquet(f"{out_path}/stats").groupBy("interval") \
+        .agg(F.max_by(F.struct(*columns), "batch_id").alias("row")).select("row.*")

@@ -17,7 +17,7 @@ from tallyho.streaming.sinks import read_batches
 from tallyho.streaming.sources import LOG_LINE_SCHEMA, POST_SCHEMA, read_log_lines
 from tallyho.streaming.sql import agent_counts_per_batch
 from tallyho.streaming.stats import post_length_stats_stream, published_stats
-from tallyho.streaming.windows import current_windows, emitted_windows
+from tallyho.streaming.windows import current_windows
 
 from tests.streamkit import BASE, land_parquet, log_line, scratch
 
@@ -63,10 +63,8 @@ def test_department_traffic_stream_matches_batch(spark):
     q = log_streams.department_traffic_stream(_stream(spark, f"{root}/in"), f"{root}/out",
                                               f"{root}/ck", trigger={"availableNow": True})
     q.awaitTermination()
-    got = spark.read.parquet(f"{root}/out")
-    table = spark.createDataFrame(rows, LOG_LINE_SCHEMA)
-    last = max(r[1] for r in rows)
-    want = weblogs.department_traffic(table).where(F.col("window_end") <= F.lit(last))
+    got = current_windows(spark, f"{root}/out")
+    want = weblogs.department_traffic(spark.createDataFrame(rows, LOG_LINE_SCHEMA))
     assert got.count() > 0
     _same(got.select(*want.columns), want)
 
@@ -80,10 +78,9 @@ def test_sliding_top_urls_stream_matches_batch(spark):
                                         f"{root}/ck", width="60 seconds", slide="1 second",
                                         k=3, trigger={"availableNow": True})
         q.awaitTermination()
-    got = emitted_windows(spark, f"{root}/out")
+    got = current_windows(spark, f"{root}/out")
     table = spark.createDataFrame(rows, LOG_LINE_SCHEMA)
-    hi = got.agg(F.max("window_start")).first()[0]
-    want = weblogs.top_urls(table, "60 seconds", "1 second", 3).where(F.col("window_start") <= hi)
+    want = weblogs.top_urls(table, "60 seconds", "1 second", 3)
     assert got.count() > 100
     _same(got.select(*want.columns), want)
 
@@ -157,8 +154,7 @@ def test_post_length_stats_stream_keeps_running_totals(spark):
         start().awaitTermination()
     got = published_stats(spark, f"{root}/out")
     table = spark.createDataFrame(posts, POST_SCHEMA)
-    last = got.agg(F.max("interval_start")).first()[0]
-    want = post_plans.post_length_stats(table).where(F.col("interval_start") <= last)
+    want = post_plans.post_length_stats(table)
     assert got.count() > 50
     _same(got.select(*want.columns), want)
 
@@ -188,10 +184,8 @@ def test_trending_hashtags_from_json_stream_matches_batch(spark):
             f"{root}/out", f"{root}/ck", width="20 seconds", slide="1 second", k=3,
             trigger={"availableNow": True})
         q.awaitTermination()
-    got = emitted_windows(spark, f"{root}/out")
-    hi = got.agg(F.max("window_start")).first()[0]
-    want = post_plans.trending_hashtags(table, "20 seconds", "1 second", 3) \
-        .where(F.col("window_start") <= hi)
+    got = current_windows(spark, f"{root}/out")
+    want = post_plans.trending_hashtags(table, "20 seconds", "1 second", 3)
     assert got.count() > 100
     _same(got.select(*want.columns), want)
 
@@ -205,11 +199,11 @@ def test_error_rate_alarm_stream_matches_batch(spark):
                                             slide="1 second", min_events=10,
                                             trigger={"availableNow": True})
     q.awaitTermination()
-    got = emitted_windows(spark, f"{root}/out")
-    hi = got.agg(F.max("window_start")).first()[0]
+    got = current_windows(spark, f"{root}/out")
+    last = max(r[1] for r in rows)  # windows are published once they have ended
     want = weblogs.error_rate_alarm(spark.createDataFrame(rows, LOG_LINE_SCHEMA),
                                     "120 seconds", "1 second", 10) \
-        .where(F.col("window_start") <= hi)
+        .where(F.col("window_end") <= last)
     assert got.count() > 100
     _same(got.select(*want.columns), want)
     assert log_streams.alerts(got).count() == want.where("verdict = 'alarm'").count()
@@ -223,11 +217,9 @@ def test_department_traffic_sliding_stream_matches_batch(spark):
         _stream(spark, f"{root}/in"), f"{root}/out", f"{root}/ck", width="2 minutes",
         slide="20 seconds", trigger={"availableNow": True})
     q.awaitTermination()
-    got = emitted_windows(spark, f"{root}/out")
-    hi = got.agg(F.max("window_start")).first()[0]
+    got = current_windows(spark, f"{root}/out")
     want = weblogs.department_traffic_sliding(spark.createDataFrame(rows, LOG_LINE_SCHEMA),
-                                              "2 minutes", "20 seconds") \
-        .where(F.col("window_start") <= hi)
+                                              "2 minutes", "20 seconds")
     assert got.count() > 10
     _same(got.select(*want.columns), want)
 

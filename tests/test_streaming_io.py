@@ -164,7 +164,7 @@ def test_kafka_records_decode_to_log_lines(spark):
 def test_stream_runner_resumes_from_checkpoint(spark):
     from tallyho.streaming.__main__ import main
     from tallyho.streaming.sources import LOG_LINE_SCHEMA
-    from tallyho.streaming.windows import emitted_windows
+    from tallyho.streaming.windows import current_windows
 
     from tests.streamkit import log_line
 
@@ -172,12 +172,12 @@ def test_stream_runner_resumes_from_checkpoint(spark):
     rows = [(i, BASE + dt.timedelta(seconds=3 * i), log_line("10.0.0.1", BASE, f"/p{i % 4}"))
             for i in range(200)]
     land_parquet(spark, rows[:100], LOG_LINE_SCHEMA, f"{root}/lines", 1)
-    main(["top_urls", f"{root}/out", f"{root}/ck", "--lines", f"{root}/lines", "--lateness", "0 seconds"])
-    first = emitted_windows(spark, f"{root}/out").count()
+    main(["top_urls", f"{root}/out", f"{root}/ck", "--lines", f"{root}/lines"])
+    first = current_windows(spark, f"{root}/out").count()
     land_parquet(spark, rows[100:], LOG_LINE_SCHEMA, f"{root}/more", 1)
     for name in os.listdir(f"{root}/more"):
         os.replace(f"{root}/more/{name}", f"{root}/lines/z{name}")
-    main(["top_urls", f"{root}/out", f"{root}/ck", "--lines", f"{root}/lines", "--lateness", "0 seconds"])
-    windows = emitted_windows(spark, f"{root}/out")
+    main(["top_urls", f"{root}/out", f"{root}/ck", "--lines", f"{root}/lines"])
+    windows = current_windows(spark, f"{root}/out")
     assert windows.count() > first > 0
     assert windows.groupBy("window_start", "rank").count().where("count > 1").count() == 0
