@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyho.session import checkpoint_root
 from tallyho.sources.tables import read_table, table_path
 from tallyho.streaming.line_source import register_line_source
+from tallyho.streaming.notifications import AlarmNotifications
 from tallyho.streaming.sinks import archive, is_folder, preview, read_batches
 from tallyho.streaming.sources import POST_SCHEMA, LOG_LINE_SCHEMA
 from tallyho.streaming.sql import request_sql_per_batch
@@ -86,3 +87,12 @@ def per_batch_sql(spark: SparkSession, source_dir: str,
 
 # Reference SQL: the line source delivers every stored line exactly once, unchanged.
 LINES_AS_STORED_SQL = "SELECT line_id, value FROM text_lines"
+
+
+def alarm_notifications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ``access_log`` into alarm notifications; with those still due at its end."""
+    work = _workdir(spark, "alarm_notifications")
+    job = AlarmNotifications(work)
+    job.start(table_stream(spark, source_dir, "access_log", LOG_LINE_SCHEMA), f"{work}/checkpoint",
+              {"availableNow": True}).awaitTermination()
+    return job.sent(spark).unionByName(job.due(spark))

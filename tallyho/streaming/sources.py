@@ -39,18 +39,24 @@ def read_log_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def read_kafka_lines(spark: SparkSession, bootstrap_servers: str, topics: str,
-                     starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """Stream of log lines carried as Kafka message values (UTF-8), with the broker's
-    timestamp as ``arrival_ts`` and the offset as ``seq``. Needs the Kafka connector on the
-    classpath; endpoints, credentials and security settings are passed as options."""
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str,
+               starting_offsets: str = "earliest", **options: str) -> DataFrame:
+    """Stream of Kafka messages as the connector gives them. Needs the Kafka connector on the
+    classpath; credentials and security settings are passed as options."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topics)
               .option("startingOffsets", starting_offsets))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return kafka_records_to_lines(reader.load())
+    return reader.load()
+
+
+def read_kafka_lines(spark: SparkSession, bootstrap_servers: str, topics: str,
+                     starting_offsets: str = "earliest", **options: str) -> DataFrame:
+    """Stream of log lines carried as Kafka message values (UTF-8), with the broker's
+    timestamp as ``arrival_ts`` and the offset as ``seq``."""
+    return kafka_records_to_lines(read_kafka(spark, bootstrap_servers, topics, starting_offsets, **options))
 
 
 def kafka_records_to_lines(records: DataFrame) -> DataFrame:
