@@ -46,3 +46,7 @@ def hashtag_cooccurrence_daily(spark: SparkSession, source_dir: str) -> DataFram
 
 def top_hashtags_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return posts.top_hashtags_daily(_posts(spark, source_dir))
+
+
+def author_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return posts.author_influence(_posts(spark, source_dir))

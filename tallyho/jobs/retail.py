@@ -3,9 +3,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.plans import retail
+from tallyho.session import checkpoint_root
 from tallyho.sources.tables import read_table
 
 
@@ -95,3 +98,16 @@ def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_never_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     return retail.products_never_ordered(_t(spark, source_dir, "products"),
                                          _t(spark, source_dir, "order_items"))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retail.customer_rfm_scores(_t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "order_items"))
+
+
+def sales_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write sales and quarantine below the checkpoint folder; returns the sales."""
+    path = f"{checkpoint_root(spark)}/sales_fact_table/{uuid.uuid4().hex}"
+    placed = retail.placed_order_items(*(_t(spark, source_dir, name) for name in (
+        "shop_orders", "order_items", "products", "categories", "departments")))
+    retail.write_sales(placed, path)
+    return spark.read.schema(placed.schema).option("basePath", path).parquet(path).where("table = 'sales'").drop("reason", "table")

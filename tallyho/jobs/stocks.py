@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.plans import stocks
+from tallyho.session import checkpoint_root
 from tallyho.sources.tables import read_table
 
 
@@ -38,3 +41,17 @@ def restated_stock_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stock_daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return stocks.stock_daily_returns(_quotes(spark, source_dir))
+
+
+def stock_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feed file by file into a new history; returns the table after the last one."""
+    lines = read_table(spark, source_dir, "stock_lines")
+    history = stocks.price_history(spark, f"{checkpoint_root(spark)}/stock_price_history/{uuid.uuid4().hex}")
+    for row in lines.select("source_file").distinct().orderBy("source_file").toLocalIterator():
+        stocks.merge_quote_file(history, lines, row["source_file"])
+    current = history.current()
+    return spark.createDataFrame([], PRICE_COLUMNS) if current is None else current
+
+
+PRICE_COLUMNS = ("ticker string, trade_date date, line_id long, open double, high double, low double, "
+                 "close double, volume long")

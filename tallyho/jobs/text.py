@@ -34,3 +34,7 @@ def top_content_words(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_token_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return text.document_token_stats(_lines(spark, source_dir))
+
+
+def document_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    return text.document_keywords(_lines(spark, source_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.dates import seconds_between, utc_date, utc_floor
 from tallyho.functions.text import hashtags, utf16_length
+from tallyho.operators.influence import link_influence
 from tallyho.operators.ranking import top_k
 from tallyho.operators.running import running_aggregates
 from tallyho.operators.sliding import pane_of, seconds, sliding_top_k
@@ -65,6 +66,15 @@ def post_length_stats(posts: DataFrame, interval: str = "1 second") -> DataFrame
     return running_lengths(interval_lengths(posts, interval), interval).drop("interval")
 
 
+def author_influence(posts: DataFrame) -> DataFrame:
+    """Influence of each author handle, from who mentions whom. A mention is a token (split as for
+    hashtags) that equals a handle."""
+    words = posts.select(F.col("author_handle").alias("source"), F.explode(F.array_distinct(F.split("text", " ", -1))).alias("target"))
+    handles = posts.select(F.col("author_handle").alias("node"))
+    return link_influence(handles, words).select(
+        F.col("node").alias("handle"), F.col("linked_by").alias("mentioned_by"), "influence")
+
+
 def hashtag_counts_per_hour(posts: DataFrame) -> DataFrame:
     """Hashtag occurrences per UTC hour of ``created_at``."""
     return (hashtag_rows(posts, "created_at")

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.dates import day_prefix, month_start
-from tallyho.operators.ranking import dense_top_n
+from tallyho.operators.ranking import dense_top_n, rows_below
+from tallyho.session import stored
 
 COMPLETE = ("COMPLETE",)
 COMPLETE_OR_CLOSED = ("COMPLETE", "CLOSED")
@@ -200,6 +201,54 @@ def customer_revenue_totals(orders: DataFrame, items: DataFrame,
         .withColumn("revenue", F.col("revenue").cast("double"))
 
 
+def customer_rfm_scores(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = COMPLETE_OR_CLOSED) -> DataFrame:
+    """Recency, frequency and revenue of each buying customer, each scored from 1 to 5 by the
+    share of customers who do worse. Equal values score alike; a missing one is the worst."""
+    pairs = order_item_pairs(orders, items, statuses)
+    customers = stored(pairs.groupBy(F.col("order_customer_id").alias("cust_id")).agg(
+        F.unix_date(F.max(day_prefix(F.col("order_date")))).alias("day"), F.count_distinct("order_id").alias("orders"),
+        F.sum("subtotal").alias("revenue")))
+    latest, everyone = customers.agg(F.max("day"), F.count(F.lit(1))).first()
+    scored = customers.withColumn("recency_days", F.lit(latest).cast("int") - F.col("day"))
+    for value, score in (("day", "recency_score"), ("orders", "frequency_score"), ("revenue", "monetary_score")):
+        below = rows_below(customers, value)
+        scored = scored.join(below.withColumnRenamed("value", "of"), F.col(value) == F.col("of"), "left") \
+            .withColumn(score, (1 + F.floor(5 * F.coalesce("below", F.lit(0)) / everyone)).cast("int")).drop("of", "below")
+    return scored.select("cust_id", "recency_days", "orders", F.col("revenue").cast("double").alias("revenue"),
+                         "recency_score", "frequency_score", "monetary_score")
+
+
+def placed_order_items(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame,
+                       departments: DataFrame) -> DataFrame:
+    """Every distinct order item with its order, product, category and department, and ``reason``:
+    null, or the first of these that is missing. Rows that repeat an id count once."""
+    one_item = items.dropDuplicates(["order_item_id"])
+    one_order = orders.dropDuplicates(["order_id"]).select(
+        "order_id", day_prefix(F.col("order_date")).alias("order_day"), F.upper(F.trim("order_status")).alias("order_status"),
+        F.col("order_customer_id").alias("customer_id"))
+    catalogue = products.select("product_id", "product_name", F.col("product_category_id").alias("category")) \
+        .join(categories.select("category_id", "category_name", F.col("category_department_id").alias("department")),
+              F.col("category") == F.col("category_id"), "left") \
+        .join(departments.select("department_id", "department_name"), F.col("department") == F.col("department_id"), "left")
+    placed = one_item.join(one_order, F.col("order_item_order_id") == F.col("order_id"), "left") \
+        .join(catalogue, F.col("order_item_product_id") == F.col("product_id"), "left")
+    reason = F.when(F.col("order_id").isNull(), "no such order").when(F.col("order_day").isNull(), "no order day") \
+        .when(F.col("product_id").isNull(), "no such product").when(F.col("category_id").isNull(), "no such category") \
+        .when(F.col("department_id").isNull(), "no such department")
+    return placed.select(
+        "order_item_id", F.col("order_item_order_id").alias("order_id"), "order_day", "order_status", "customer_id",
+        F.col("order_item_product_id").alias("product_id"), "product_name", "category_id", "category_name", "department_id",
+        "department_name", F.col("order_item_quantity").alias("quantity"), F.col("order_item_subtotal").alias("subtotal"),
+        reason.alias("reason"))
+
+
+def write_sales(placed: DataFrame, path: str) -> None:
+    """Write :func:`placed_order_items` in one pass: items that have all their parts to
+    ``<path>/table=sales``, the others, with a reason, to ``<path>/table=quarantine``."""
+    placed.withColumn("table", F.when(F.col("reason").isNull(), "sales").otherwise("quarantine")) \
+        .write.partitionBy("table").parquet(path)
+
+
 def top_customers_by_revenue(orders: DataFrame, items: DataFrame, accounts: DataFrame,
                              n: int = 10,
                              statuses: Sequence[str] = COMPLETE_OR_CLOSED) -> DataFrame:
@@ -387,6 +436,31 @@ WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 GROUP BY 1
 """
 
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (
+  SELECT o.order_customer_id AS cust_id, count(DISTINCT o.order_id) AS orders,
+         sum(i.order_item_subtotal) AS revenue, max({_ORDER_DAY}) AS d
+  FROM shop_orders o JOIN order_items i ON i.order_item_order_id = o.order_id
+  WHERE o.order_status IN ('COMPLETE', 'CLOSED') GROUP BY 1
+)
+SELECT cust_id, CAST((SELECT max(d) FROM c) - d AS INTEGER) AS recency_days, orders, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY d NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""
+
+SALES_FACT_TABLE_SQL = f"""
+SELECT DISTINCT i.order_item_id, o.order_id, {_ORDER_DAY} AS order_day, upper(trim(o.order_status, ' ')) AS order_status,
+       o.order_customer_id AS customer_id, p.product_id, p.product_name, c.category_id, c.category_name,
+       d.department_id, d.department_name, i.order_item_quantity AS quantity, i.order_item_subtotal AS subtotal
+FROM order_items i JOIN shop_orders o ON i.order_item_order_id = o.order_id
+JOIN products p ON p.product_id = i.order_item_product_id
+JOIN categories c ON c.category_id = p.product_category_id
+JOIN departments d ON d.department_id = c.category_department_id
+WHERE {_ORDER_DAY} IS NOT NULL
+"""
+
 TOP_CUSTOMERS_BY_REVENUE_SQL = """
 WITH t AS (
   SELECT o.order_customer_id AS cust_id, sum(i.order_item_subtotal) AS revenue

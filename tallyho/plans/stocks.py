@@ -6,11 +6,12 @@ repeated and restated line, so volumes of restated days add up in the rankings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.dates import month_start, strict_iso_date
 from tallyho.operators.ranking import dense_top_n
+from tallyho.sources.history import HistoryTable
 
 _WS = r"[ \t\n\x0B\f\r]"
 DECIMAL_RE = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -59,6 +60,18 @@ def stock_line_rejects(lines: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "value", "reason"))
 
 
+def price_history(spark: SparkSession, path: str) -> HistoryTable:
+    """The price table under ``path``: per ticker and day the quote with the greatest line id."""
+    return HistoryTable(spark, path, ["ticker", "trade_date"], "line_id", F.date_format("trade_date", "yyyy-MM"))
+
+
+def merge_quote_file(history: HistoryTable, lines: DataFrame, source_file: str) -> bool:
+    """Bring ``history`` up to date with the valid lines of one feed file. A file that was merged
+    before is passed over, and files may come in any order."""
+    quotes = load_stock_quotes(lines.where(F.col("source_file") == source_file))
+    return history.merge(quotes.select("ticker", "trade_date", "line_id", "open", "high", "low", "close", "volume"), source_file)
+
+
 def top_stocks(quotes: DataFrame, period: str = "day", n: int = 5) -> DataFrame:
     """Per period (``day`` or ``month``), tickers whose summed volume is among the ``n``
     highest distinct volumes; ties kept."""
@@ -139,6 +152,11 @@ WITH s AS (
 
 LOAD_STOCK_QUOTES_SQL = _VALID_CTE + "SELECT * FROM v"
 
+STOCK_PRICE_HISTORY_SQL = _VALID_CTE + """
+SELECT ticker, trade_date, line_id, open, high, low, close, volume FROM v
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY line_id DESC) = 1
+"""
+
 STOCK_LINE_REJECTS_SQL = r"""
 WITH s AS (
   SELECT line_id, source_file, value, regexp_replace(value, '\r$', '') AS clean,

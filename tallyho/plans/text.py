@@ -67,6 +67,26 @@ def top_content_words(lines: DataFrame, k: int = 20,
     return top_k(words, [], [F.desc("occurrences"), F.asc("word")], k)
 
 
+def document_words(lines: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """``doc_name, word, occurrences`` of the normalised words of each file, without stop words."""
+    words = lines.select("doc_name", F.explode(space_tokens(F.col("value"))).alias("token")) \
+        .select("doc_name", normal_form(F.col("token")).alias("word"))
+    return words.where((F.col("word") != "") & ~F.col("word").isin(list(stop_words))) \
+        .groupBy("doc_name", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def document_keywords(lines: DataFrame, k: int = 10, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """Per file the ``k`` words that it uses most for how few files have them: occurrences times
+    the logarithm of all files per file with the word."""
+    words = document_words(lines, stop_words)
+    files = lines.agg(F.count_distinct("doc_name")).scalar()
+    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = words.join(spread, "word") \
+        .withColumn("score", F.round(F.col("occurrences") * F.log(files / F.col("files")), 6))
+    return top_k(scored, ["doc_name"], [F.desc("score"), F.asc("word")], k) \
+        .select("doc_name", "rank", "word", "occurrences", "score")
+
+
 def document_token_stats(lines: DataFrame) -> DataFrame:
     """Per text file: lines, blank lines, tokens (empty ones included) and longest line in
     code points."""
@@ -119,6 +139,21 @@ SELECT word, occurrences, rank FROM (
 ) WHERE rank <= 20
 """
 
+DOCUMENT_KEYWORDS_SQL = _TOKENS_CTE + f"""
+, w AS (
+  SELECT doc_name, {_NORMAL} AS word, count(*) AS occurrences
+  FROM t JOIN text_lines USING (line_id)
+  WHERE {_NORMAL} NOT IN ({_STOP_LIST}) AND {_NORMAL} <> '' GROUP BY 1, 2
+), s AS (
+  SELECT doc_name, word, occurrences,
+         round(occurrences * ln((SELECT count(DISTINCT doc_name) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM w
+)
+SELECT doc_name, CAST(row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, occurrences, score
+FROM s QUALIFY rank <= 10
+"""
+
 DOCUMENT_TOKEN_STATS_SQL = """
 SELECT doc_name, count(*) AS lines, count(*) FILTER (WHERE value = '') AS blank_lines,
        CAST(sum(CASE WHEN value = '' THEN 1 WHEN rtrim(value, ' ') = '' THEN 0

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for timestamps and adaptive
 # query execution (runtime partition coalescing and skew-join splitting).
@@ -54,6 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written below the checkpoint folder and read from there. What follows neither
+    repeats its work nor depends on the executors that did it."""
+    path = f"{checkpoint_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def env_flag(name: str, default: bool = False) -> bool:
     value = os.environ.get(name)
     if value is None:
