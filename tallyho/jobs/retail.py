@@ -111,3 +111,7 @@ def sales_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
         "shop_orders", "order_items", "products", "categories", "departments")))
     retail.write_sales(placed, path)
     return spark.read.schema(placed.schema).option("basePath", path).parquet(path).where("table = 'sales'").drop("reason", "table")
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retail.product_recommendations(*(_t(spark, source_dir, name) for name in ("shop_orders", "order_items", "products")))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.dates import day_prefix, month_start
 from tallyho.operators.ranking import dense_top_n, rows_below
+from tallyho.operators.recommend import recommend
 from tallyho.session import stored
 
 COMPLETE = ("COMPLETE",)
@@ -249,6 +250,19 @@ def write_sales(placed: DataFrame, path: str) -> None:
         .write.partitionBy("table").parquet(path)
 
 
+def purchases(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """``customer, product`` of every order item whose order and product exist, whatever its status."""
+    return items.select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product")) \
+        .join(orders.select("order_id", F.col("order_customer_id").alias("customer")), "order_id") \
+        .join(products.select(F.col("product_id").alias("product")), "product", "left_semi").select("customer", "product")
+
+
+def product_recommendations(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """``k`` products for each customer that they haven't bought yet, best first."""
+    return recommend(purchases(orders, items, products), k).select(
+        F.col("customer").alias("cust_id"), "rank", F.col("product").alias("product_id"), "score")
+
+
 def top_customers_by_revenue(orders: DataFrame, items: DataFrame, accounts: DataFrame,
                              n: int = 10,
                              statuses: Sequence[str] = COMPLETE_OR_CLOSED) -> DataFrame:
