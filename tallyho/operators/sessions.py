@@ -1,19 +1,10 @@
-"""Gap-based sessionisation that stays balanced when one key holds a large share of rows.
-
-A key's rows are ordered by (time, tie-breaker); a session ends when the next row comes
-more than ``gap`` later. A plain ``Window.partitionBy(key)`` would sort all rows of a hot
-key (a crawler, or the bucket of unparseable lines) in one task. Here rows are split
-into (key, chunk) partitions, with ``chunk`` a fixed slice of time (any length; shorter
-slices spread a hot key over more tasks):
-
-1. Gaps are taken inside each (key, chunk), the only shuffle of the rows.
-2. A per-(key, chunk) table (first and last time, latest inner start) settles whether
-   each chunk's first row starts a session, from the last time of the key's previous
-   non-empty chunk. The latest session start of earlier chunks is carried forward over
-   the same table, one row per (key, chunk) with rows, and joined back.
-3. Session length and last time are plain aggregates (partial aggregation map-side).
-   The first ``max_clicks`` values come from a ``row_number() <= n`` filter, which Spark
-   limits per task before the shuffle, so a giant session ships at most n rows per task.
+"""Gap-based sessions, with no client's rows ever gathered or sorted.
+
+A session ends when a client's next row comes more than ``gap`` later. Two rows in one pane of
+time that is no longer than the gap always belong together, so each client's rows are first
+summed up per pane, in the tasks that read them. Only these sums are put in order: a crawler
+that sends half of all rows has one for each half-hour, as a visitor has. Sessions follow from
+the last time of a pane and the first time of the next.
 """
 
 from __future__ import annotations
@@ -26,92 +17,59 @@ from tallyho.operators.sliding import seconds
 _US = 1_000_000
 
 
-def assign_sessions(events: DataFrame, key: str, ts: str, order: str, gap: str | int,
-                    chunk: str | int = "10 minutes") -> DataFrame:
-    """``events`` plus ``session_start``: the time of the first row of the row's session.
+def _pane(ts: str, gap: str | int, pane: str | int | None) -> Column:
+    width = seconds(gap if pane is None else pane)
+    if not 0 < width <= seconds(gap):
+        raise ValueError("a pane must be longer than nothing and no longer than the gap")
+    return F.floor(F.unix_micros(ts) / (width * _US)).alias("_pane")
 
-    ``key`` may be NULL (a key of its own). ``order`` breaks ties between equal times.
-    Rows are shuffled once, by (key, chunk); everything else runs on the per-(key, chunk)
-    table.
-    """
-    gap_us = seconds(gap) * _US
-    chunk_us = seconds(chunk) * _US
-    kn, kv = "_key_null", "_key_val"
-    base = (events
-            .withColumn(kn, F.col(key).isNull())
-            .withColumn(kv, F.coalesce(F.col(key).cast("string"), F.lit("")))
-            .withColumn("_us", F.unix_micros(F.col(ts)))
-            .withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_us)).cast("bigint")))
-    local = Window.partitionBy(kn, kv, "_chunk").orderBy("_us", order)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("_us").over(local)
-    # starts decided inside the chunk (the chunk's first row is settled below)
-    inner_start = F.when(prev.isNotNull() & (F.col("_us") - prev > F.lit(gap_us)),
-                         F.col("_us"))
-    rows = (base.withColumn("_inner_start", inner_start)
-            .withColumn("_local_start", F.max("_inner_start").over(running)))
-    per_chunk = (rows.groupBy(kn, kv, "_chunk")
-                 .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
-                      F.max("_inner_start").alias("_last_inner")))
-    by_key = Window.partitionBy(kn, kv).orderBy("_chunk")
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    # the row before a chunk's first row is the last row of the key's previous chunk
-    prev_last = F.lag("_last").over(by_key)
-    chunks = per_chunk.withColumn(
-        "_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_us)))
-    chunks = chunks.withColumn(
-        "_chunk_last_start",
-        F.coalesce(F.col("_last_inner"), F.when(F.col("_first_starts"), F.col("_first"))))
-    chunks = chunks.select(kn, kv, "_chunk", "_first", "_first_starts",
-                           F.max("_chunk_last_start").over(earlier).alias("_carry"))
-    joined = rows.join(chunks, [kn, kv, "_chunk"], "left")
-    start_us = F.coalesce(F.col("_local_start"),
-                          F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
-    return joined.withColumn("session_start", F.timestamp_micros(start_us)).drop(
-        kn, kv, "_us", "_chunk", "_inner_start", "_local_start", "_first", "_first_starts",
-        "_carry")
+
+def _with_sessions(panes: DataFrame, gap: str | int) -> DataFrame:
+    """Panes (_key, _pane, _first, _last) with ``session_start``, the time of the session's first row."""
+    order = Window.partitionBy("_key").orderBy("_pane")
+    apart = F.unix_micros("_first") - F.unix_micros("_before") > seconds(gap) * _US
+    return (panes.withColumn("_before", F.lag("_last").over(order))
+            .withColumn("_opens", F.when(F.col("_before").isNull() | apart, F.col("_first")))
+            .withColumn("session_start", F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .drop("_before", "_opens"))
 
 
 def sessionize(events: DataFrame, key: str, ts: str, order: str, value: str,
-               gap: str | int = "30 minutes", max_clicks: int = 10,
-               chunk: str | int = "10 minutes") -> DataFrame:
+               gap: str | int = "30 minutes", max_clicks: int = 10, pane: str | int | None = None) -> DataFrame:
     """One row per session: ``key, session_start, last_seen, session_length, clickstream``.
 
-    ``clickstream`` holds ``value`` of the first ``max_clicks`` rows in order, repeats kept.
+    ``clickstream`` holds ``value`` of the first ``max_clicks`` rows by ``ts`` and ``order``,
+    repeats kept. ``key`` may be null, a client of its own. The first rows of a pane are picked
+    where they are read; no more than ``max_clicks`` of them leave a task.
     """
-    rows = assign_sessions(events.select(key, ts, order, value), key, ts, order, gap, chunk)
-    kn = F.col(key).isNull()
-    kv = F.coalesce(F.col(key).cast("string"), F.lit(""))
-    rows = rows.withColumn("_kn", kn).withColumn("_kv", kv)
-    totals = (rows.groupBy("_kn", "_kv", "session_start")
-              .agg(F.first(key, ignorenulls=True).alias(key),
-                   F.max(ts).alias("last_seen"),
-                   F.count(F.lit(1)).alias("session_length")))
-    w = Window.partitionBy("_kn", "_kv", "session_start").orderBy(ts, order)
-    firsts = (rows.withColumn("_rn", F.row_number().over(w))
-              .where(F.col("_rn") <= max_clicks)
-              .groupBy("_kn", "_kv", "session_start")
-              .agg(F.sort_array(F.collect_list(F.struct("_rn", F.col(value).alias("v"))))
-                   .alias("_clicks")))
-    return (totals.join(firsts, ["_kn", "_kv", "session_start"])
-            .select(key, "session_start", "last_seen", "session_length",
-                    F.transform("_clicks", lambda c: c["v"]).alias("clickstream")))
+    rows = events.select(F.col(key).alias("_key"), F.col(ts).alias("_ts"), F.col(order).alias("_order"),
+                         F.col(value).alias("_value"), _pane(ts, gap, pane))
+    panes = rows.groupBy("_key", "_pane").agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"), F.count(F.lit(1)).alias("_rows"))
+    first = rows.withColumn("_n", F.row_number().over(Window.partitionBy("_key", "_pane").orderBy("_ts", "_order"))) \
+        .where(F.col("_n") <= max_clicks).groupBy(F.col("_key").alias("_k"), F.col("_pane").alias("_p")) \
+        .agg(F.sort_array(F.collect_list(F.struct("_n", "_value"))).alias("_clicks"))
+    known = _with_sessions(panes, gap) \
+        .withColumn("_nth", F.row_number().over(Window.partitionBy("_key", "session_start").orderBy("_pane")))
+    # every pane has a row, so the first clicks lie in as many panes at most
+    clicks = F.when(F.col("_nth") <= max_clicks, F.struct("_pane", F.col("_clicks._value").alias("_value")))
+    return (known.join(first, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_pane") == F.col("_p")), "left")
+            .groupBy("_key", "session_start")
+            .agg(F.max("_last").alias("last_seen"), F.sum("_rows").alias("session_length"),
+                 F.slice(F.flatten(F.sort_array(F.collect_list(clicks)).getField("_value")), 1, max_clicks).alias("clickstream"))
+            .withColumnRenamed("_key", key))
 
 
 def session_totals(events: DataFrame, key: str, ts: str, order: str, value: str,
-                   gap: str | int = "30 minutes", chunk: str | int = "10 minutes") -> DataFrame:
+                   gap: str | int = "30 minutes", pane: str | int | None = None) -> DataFrame:
     """One row per session without the click list: ``key, session_start, last_seen,
-    session_length, first_value`` (``value`` of the session's first row). Everything is
-    a partial aggregate, so no per-session ordering of rows is needed."""
-    rows = assign_sessions(events.select(key, ts, order, value), key, ts, order, gap, chunk)
-    return (rows.groupBy(F.col(key).isNull().alias("_kn"),
-                         F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
-                         "session_start")
-            .agg(F.first(key, ignorenulls=True).alias(key),
-                 F.max(ts).alias("last_seen"),
-                 F.count(F.lit(1)).alias("session_length"),
-                 F.min_by(value, F.struct(F.col(ts), F.col(order))).alias("first_value"))
-            .select(key, "session_start", "last_seen", "session_length", "first_value"))
+    session_length, first_value`` (``value`` of the session's first row)."""
+    panes = events.groupBy(F.col(key).alias("_key"), _pane(ts, gap, pane)).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_rows"),
+        F.min_by(F.struct(F.col(value).alias("v")), F.struct(ts, order)).alias("_value"))
+    return (_with_sessions(panes, gap).groupBy("_key", "session_start")
+            .agg(F.max("_last").alias("last_seen"), F.sum("_rows").alias("session_length"),
+                 F.min_by("_value", "_pane").getField("v").alias("first_value"))
+            .withColumnRenamed("_key", key))
 
 
 def latest(df: DataFrame, column: str) -> Column:

@@ -120,7 +120,7 @@ def test_session_gap_is_strictly_more_than_thirty_minutes(spark):
     rows += [(None, t0, 200, "/n")]
     df = spark.createDataFrame(rows, "ip string, arrival_ts timestamp, seq bigint, url string")
     out = {(r.ip, r.session_start): r for r in
-           sessionize(df, "ip", "arrival_ts", "seq", "url", "30 minutes", 10, "1 hour").collect()}
+           sessionize(df, "ip", "arrival_ts", "seq", "url", "30 minutes", 10).collect()}
     a = out[("a", t0)]
     assert a.session_length == 12 and a.clickstream == [f"/u{i}" for i in range(10)]
     assert out[("b", t0)].session_length == 2

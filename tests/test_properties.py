@@ -34,12 +34,12 @@ def _sorted(df):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_sessions_do_not_depend_on_chunking_or_partitioning(spark, seed):
+def test_sessions_do_not_depend_on_panes_or_partitioning(spark, seed):
     ev = _events(spark, seed)
-    base = _sorted(sessionize(ev, "ip", "arrival_ts", "seq", "url", "30 minutes", 10, "1 hour"))
-    for chunk in ("1 minute", "5 minutes", "30 minutes", "3 hours", "2 days"):
+    base = _sorted(sessionize(ev, "ip", "arrival_ts", "seq", "url", "30 minutes", 10))
+    for pane in ("1 second", "1 minute", "7 minutes", "30 minutes"):
         assert _sorted(sessionize(ev.repartition(5), "ip", "arrival_ts", "seq", "url",
-                                  "30 minutes", 10, chunk)) == base
+                                  "30 minutes", 10, pane)) == base
     total = sum(r[3] for r in base)
     assert total == ev.count()
 
@@ -104,3 +104,18 @@ def test_hour_and_day_buckets_are_utc_whatever_the_session_zone(spark, sf001, na
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
     assert tags == _sorted(posts.top_hashtags_daily(spark, sf001))
+
+
+def test_no_task_gathers_the_rows_of_a_busy_client(spark):
+    """Half of all rows come from one client; what is left of it after the first tasks does not
+    grow with its rows."""
+    from tallyho.operators.sessions import session_totals
+
+    rows = spark.range(200_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, "crawler").otherwise(F.concat(F.lit("c"), F.col("id") % 100)).alias("ip"),
+        F.timestamp_micros(F.col("id") * 400_000).alias("arrival_ts"), F.col("id").alias("seq"), F.lit("/").alias("url"))
+    sessions = session_totals(rows, "ip", "arrival_ts", "seq", "url")
+    assert {r.ip: r.session_length for r in sessions.collect()}["crawler"] == 100_000
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    # rows are summed before they leave their task
+    assert plan.rindex("partial_count") > plan.rindex("Exchange hashpartitioning")
