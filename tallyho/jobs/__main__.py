@@ -4,6 +4,7 @@ SOURCE_DIR holds the input tables as ``<table>.parquet``; OUTPUT_DIR receives th
 outputs and must not exist yet (nothing is overwritten). Most jobs write one parquet table; jobs with a required format write it:
 
 - ``daily_revenue``: comma-delimited text sorted by order date;
+- ``stock_price_history``: OUTPUT_DIR is a history that the source's new files are merged into;
 - ``top_stocks_by_day`` / ``top_stocks_by_month``: tab-separated ``period, ticker, volume``;
 - ``tokenize_lines``: tokens as text, one per line, plus ``blank_lines`` in ``metrics.json``
   measured in the same pass;
@@ -12,6 +13,7 @@ outputs and must not exist yet (nothing is overwritten). Most jobs write one par
 - ``load_stock_quotes``: quotes in ``quotes/`` and rejected lines with a reason in
   ``quarantine/``;
 - ``error_rate_alarm``: all windows in ``windows/`` and alarm rows in ``alerts/``;
+- ``sales_fact_table``: ``table=sales`` and, with a reason, ``table=quarantine``;
 - ``product_keyed_export``: SequenceFiles in ``sequence/``;
 - ``retail_delimited_load``: reads delimited lines from SOURCE_DIR (a folder of text
   files) and writes good rows to ``rows/`` and rejects to ``rejects/``
@@ -24,17 +26,18 @@ from __future__ import annotations
 
 import argparse
 import json
-import os
 import sys
 
 from pyspark.sql import functions as F
 
 from tallyho.jobs import exports, posts, retail, stocks, streams, text, weblogs
+from tallyho.plans import retail as retail_plans
 from tallyho.plans import stocks as stock_plans
 from tallyho.plans import text as text_plans
 from tallyho.plans import weblogs as weblog_plans
 from tallyho.session import build_session
 from tallyho.sources.tables import read_table
+from tallyho.streaming.sinks import write_file
 
 JOBS = {}
 for _module in (retail, stocks, text, weblogs, posts, streams):
@@ -83,6 +86,14 @@ def run(name: str, source: str, out: str, args: argparse.Namespace) -> dict:
         windows.write.parquet(f"{out}/windows")
         spark.read.parquet(f"{out}/windows").where(F.col("verdict") == "alarm") \
             .write.parquet(f"{out}/alerts")
+    elif name == "sales_fact_table":
+        tables = ("shop_orders", "order_items", "products", "categories", "departments")
+        retail_plans.write_sales(retail_plans.placed_order_items(*(read_table(spark, source, t) for t in tables)), out)
+    elif name == "stock_price_history":
+        # the output is kept and grows: files merged before are passed over
+        history, lines = stock_plans.price_history(spark, out), read_table(spark, source, "stock_lines")
+        for row in lines.select("source_file").distinct().toLocalIterator():
+            stock_plans.merge_quote_file(history, lines, row["source_file"])
     elif name == "product_keyed_export":
         exports.product_keyed_export(spark, source, f"{out}/sequence")
     elif name == "retail_delimited_load":
@@ -99,10 +110,9 @@ def run(name: str, source: str, out: str, args: argparse.Namespace) -> dict:
         _write_default(JOBS[name](spark, source), out)
     else:
         raise SystemExit(f"unknown job {name!r}; known: {', '.join(sorted(JOBS))}")
-    if name in _FOLDER_OUTPUTS and "://" not in out:
+    if name in _FOLDER_OUTPUTS:
         # jobs writing named sub-outputs also leave their report beside them
-        with open(os.path.join(out, "metrics.json"), "w") as fh:
-            json.dump(report, fh)
+        write_file(spark, f"{out}/metrics.json", json.dumps(report))
     return report
 
 
@@ -115,11 +125,13 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--fail-on-reject", action="store_true")
     ap.add_argument("--url")
     ap.add_argument("--table")
-    ap.add_argument("--lower", type=int, default=0)
-    ap.add_argument("--upper", type=int, default=0)
+    ap.add_argument("--lower", type=int)
+    ap.add_argument("--upper", type=int)
     ap.add_argument("--partitions", type=int, default=8)
     ap.add_argument("--option", action="append", default=[])
     args = ap.parse_args(argv)
+    if args.name == "customer_parallel_extract" and (args.lower is None or args.upper is None or args.lower >= args.upper):
+        ap.error("--lower and --upper must give the range of customer ids that the tasks divide")
     print(json.dumps(run(args.name, args.source, args.output, args)))
 
 

@@ -10,23 +10,32 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 
 def _escape(sep: str) -> str:
     return re.escape(sep)
 
 
+def _converted(text: Column, kind: DataType) -> Column:
+    """``text`` as ``kind``, or NULL where it does not fit. A decimal with more places than its
+    column keeps does not fit either, unless these are zeros."""
+    value = text.try_cast(kind)
+    if isinstance(kind, DecimalType):
+        exact = text.try_cast(DecimalType(38, 38 - (kind.precision - kind.scale)))
+        return F.when(value == exact, value)
+    return value
+
+
 def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",",
                     value_col: str = "value") -> DataFrame:
     """``lines`` plus the typed columns of ``schema`` and ``reject_reason`` (NULL when
     the line is valid; typed columns are NULL for rejected lines)."""
     fields = F.split(F.col(value_col), _escape(sep), -1)
     n = len(schema.fields)
-    typed = [F.get(fields, i).try_cast(f.dataType).alias(f.name)
-             for i, f in enumerate(schema.fields)]
+    typed = [_converted(F.get(fields, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     tmp = lines.select("*", F.size(fields).alias("_n"), *typed)
     bad_field = None
     for f in schema.fields:

@@ -51,10 +51,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file, on any Hadoop-compatible file system."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
 def _mark(spark: SparkSession, path: str) -> None:
     """Create an empty file; readers of the folder ignore names that start with ``_``."""
-    fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
+    write_file(spark, path)
 
 
 def claim(spark: SparkSession, path: str) -> None:

@@ -78,3 +78,14 @@ def test_jdbc_extract_reads_each_row_once_outside_bounds(spark):
     assert "extra" not in out.columns
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "extra" not in plan
+
+
+def test_decimals_with_too_many_places_are_rejected(spark):
+    from pyspark.sql.types import DecimalType, StructField, StructType
+
+    from tallyho.sources.delimited import parse_delimited
+
+    lines = spark.createDataFrame([(v,) for v in ("9.999", "9.99", "9.9900", "-1", "12345678901.00", "x", "")], "value string")
+    rows = parse_delimited(lines, StructType([StructField("price", DecimalType(12, 2))])).collect()
+    assert [r.value for r in rows if r.reject_reason is None] == ["9.99", "9.9900", "-1"]
+    assert [str(r.price) for r in rows if r.price is not None] == ["9.99", "9.99", "-1.00"]
