@@ -11,12 +11,13 @@ import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.scratch import Scratch
 
 FANOUT = 16
+MOST_SENT = 4_000_000  # records whose ends, 8 bytes each, are broadcast
 _BREAK = "\r\n\r\n"
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.IGNORECASE)
 _DIGEST = re.compile(rb"\r\nWARC-Block-Digest: *sha256:([0-9a-f]{64})", re.IGNORECASE)
@@ -65,23 +66,19 @@ def _intact(record: bytes) -> bool:
     return bool(digest) and hashlib.sha256(block[:-4]).hexdigest().encode() == digest[1]
 
 
-def _ends(batches):
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([record_ends(c.as_py() or b"") for c in batch.column(1)], pa.list_(pa.int64()))],
-            ["file", "ends"])
-
-
 _LEAVES = pa.schema([("file", pa.string()), ("node", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
                      ("hash", pa.string()), ("page_id", pa.int64()), ("intact", pa.bool_())])
 
 
 def _leaves(batches):
+    """Hash the records of each file (columns: file, content and, unless its own records divide
+    it, ends)."""
     for batch in batches:
-        for file, content, ends in zip(*batch.columns, strict=True):
+        for file, content, *ends in zip(*batch.columns, strict=True):
             content, start, rows = content.as_py() or b"", 0, []
+            ends = (ends[0].as_py() or []) if ends else record_ends(content)
             # the last leaf is what follows the last record, mostly nothing
-            for node, end in enumerate([*(ends.as_py() or []), None]):
+            for node, end in enumerate([*ends, None]):
                 part = content[start:end]
                 page = _ID.search(part, 0, max(part.find(_BREAK.encode()), 0))
                 rows.append({"file": file.as_py(), "node": node, "start": start, "end": start + len(part) if end is None else end,
@@ -108,14 +105,21 @@ def audit_copies(first: DataFrame, second: DataFrame) -> DataFrame:
     file that one copy lacks or has as null counts as empty there, so all its records differ;
     bytes after the last record are a range of their own. Two empty copies don't differ.
     """
-    scratch = Scratch(first.sparkSession, "warc-audit")
-    ends = scratch.store(first.select("file", "content").mapInArrow(_ends, "file string, ends array<long>"))
-    files = ends.select("file").union(second.select("file")).distinct().join(ends, "file", "left")
-    trees = []
-    for copy in (first, second):
-        leaves = files.join(copy.select("file", "content"), "file", "left").select("file", "content", "ends").mapInArrow(
-            _leaves, "file string, node long, start long, end long, hash string, page_id long, intact boolean")
-        trees.append([scratch.store(leaves)])
+    scratch, nothing = Scratch(first.sparkSession, "warc-audit"), F.lit(None).cast("binary").alias("content")
+
+    def leaves(files: DataFrame) -> DataFrame:
+        return files.mapInArrow(_leaves, "file string, node long, start long, end long, hash string, page_id long, intact boolean")
+
+    only_second = second.select("file").join(first.select("file"), "file", "left_anti")
+    one = scratch.store(leaves(first.select("file", "content")).union(leaves(only_second.select("file", nothing))))
+    last = F.max("node").over(Window.partitionBy("file"))
+    ends = one.withColumn("last", last).where("node < last").groupBy("file").agg(F.sort_array(F.collect_list("end")).alias("ends"))
+    # the ends go to the files where these are read, unless there are too many for that
+    sent = F.broadcast(ends) if one.count() <= MOST_SENT else ends
+    only_first = one.select("file").distinct().join(second.select("file"), "file", "left_anti").join(ends, "file", "left")
+    other = leaves(second.select("file", "content").join(sent, "file", "left").select("file", "content", "ends")) \
+        .union(leaves(only_first.select("file", nothing, "ends")))
+    trees = [[one], [scratch.store(other)]]
     most = trees[0][0].agg(F.coalesce(F.max("node"), F.lit(0))).first()[0]
     while most:
         for tree in trees:
