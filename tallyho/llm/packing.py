@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,17 +52,19 @@ class WordEncoder:
         keys, first, where = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.keys) > self.most:
             self.clear()
-        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        place = np.searchsorted(self.keys, keys)
+        known = place < len(self.keys)
+        known[known] = self.keys[place[known]] == keys[known]
+        new = np.flatnonzero(~known)
         for i in range(0, len(new), 20_000):
             at = first[new[i:i + 20_000]]
             strings = [texts.data[s:e].tobytes().decode() for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
             found = [c.ids for c in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(f) for f in found]))
             self.ids = np.append(self.ids, np.array([t for f in found for t in f], np.uint32))
-        merged = np.append(self.keys, keys[new])
-        slots = np.append(self.slots, np.arange(len(self.starts) - 1 - len(new), len(self.starts) - 1))
-        order = np.argsort(merged, kind="stable")
-        self.keys, self.slots = merged[order], slots[order]
+        # both stay sorted by key
+        self.keys = np.insert(self.keys, place[new], keys[new])
+        self.slots = np.insert(self.slots, place[new], np.arange(len(self.starts) - 1 - len(new), len(self.starts) - 1))
         slot = np.insert(self.slots[np.searchsorted(self.keys, keys)][where], words.splits[1:], 0)
         size = self.starts[slot + 1] - self.starts[slot]
         place = np.concatenate([[0], np.cumsum(size)])
@@ -69,9 +72,15 @@ class WordEncoder:
         return ids, place[words.splits + np.arange(len(words.splits))]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str | None, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so each knows the words of those before."""
+    return WordEncoder(path, end_id)
+
+
 def _cut(window: int, end_id: int, path: str | None):
     def rows(batches):
-        encoder = WordEncoder(path, end_id)
+        encoder = _encoder(path, end_id)
         task = TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
         for batch in batches:
