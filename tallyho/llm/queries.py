@@ -30,7 +30,9 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
     removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
     return cleaned.select(
         "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
-        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        # a removed run may cut a character in two
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
