@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyho.llm.scratch import Scratch
 from tallyho.llm.words import mix, text_blocks, words_of
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 RANGE_TOKENS = 2_000_000
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _LEVELS = 2  # steps for each doubling of a chance in the table that the weights are learned from
@@ -221,9 +221,11 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         blocks.mapInArrow(_ask(bits), "part long, block long, keys binary, counts binary")
         .groupBy("part").applyInArrow(_answer, "part long, block long, totals binary, known long"))
     known = answers.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
-    answered = blocks.join(
+    # both passes below read this, so it is joined once, and then its parts can go
+    answered = scratch.store(blocks.join(
         answers.where("block is not null").groupBy("block")
-        .agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers")), "block")
+        .agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers")), "block"))
+    scratch.drop(blocks, answers)
     tally = answered.mapInArrow(_tally(tokens, learned_docs), "code long, times long").groupBy("code").agg(F.sum("times"))
     table = np.array([tuple(r) for r in tally.collect()], np.int64).reshape(-1, 2)
     weights = learn_weights(table[:, 0], table[:, 1], known)
