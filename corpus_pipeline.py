@@ -19,7 +19,7 @@ PASSAGE_WORDS = 51
 
 def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Documents whose id is among ``ids`` (left_semi) or isn't (left_anti); null is an id."""
-    return docs.join(ids.select(F.col("doc_id").alias("found_id")), F.col("doc_id").eqNullSafe(F.col("found_id")), how)
+    return docs.alias("docs").join(ids.select("doc_id").alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), how)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -30,8 +30,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; of rows with one id
     and text, one."""
+    text_hash = max(docs.columns, key=len) + "_hash"  # no column has this name
     return _with_ids(docs, near_duplicates(docs).where("kept"), "left_semi") \
-        .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+        .withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash]).drop(text_hash)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -48,3 +48,17 @@ def test_repeated_passages_are_measured_in_words(spark):
                 assert left[doc] == texts[doc]
             else:
                 assert len(texts[doc]) - len(left[doc]) >= len(shared)
+
+
+def test_columns_that_share_names_with_the_stages_own(make_docs):
+    from pyspark.sql import functions as F
+
+    from corpus_pipeline import drop_near_duplicates
+
+    text = "one two three four five six seven eight"
+    docs = make_docs([text, text, "something else entirely, said in a few more words"])
+    for name in ("found_id", "text_hash", "found", "docs"):
+        docs = docs.withColumn(name, F.lit(name))
+    rows = drop_near_duplicates(docs.sparkSession, docs, "").collect()
+    assert sorted(r.doc_id for r in rows) == [0, 2]
+    assert all(r.found_id == "found_id" and r.text_hash == "text_hash" and r.found == "found" for r in rows)
