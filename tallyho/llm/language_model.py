@@ -7,7 +7,8 @@ words were deleted.
 
 Counts cover the whole corpus and never meet in one place. Documents are handled in blocks.
 A block asks for the counts of its different words and pairs; the hash range that a word or
-pair falls into decides which task adds up its counts and answers.
+pair falls into decides which task adds up its counts and answers. Hashes have 56 bits, so
+among a trillion pairs about one in 36,000 shares its count with another.
 """
 
 from __future__ import annotations
@@ -25,6 +26,29 @@ BLOCK_BYTES = 2 << 20
 RANGE_TOKENS = 2_000_000
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _LEVELS = 2  # steps for each doubling of a chance in the table that the weights are learned from
+_KEY_BITS = 56
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """First the lowest byte of every value, then the next bytes. High bytes are mostly zero,
+    and next to each other they compress to almost nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    """Undo :func:`to_planes`."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending 64-bit values as the planes of their steps."""
+    return to_planes(np.diff(values, prepend=np.uint64(0)).astype("<u8"))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    """Undo :func:`pack_sorted`."""
+    return np.cumsum(from_planes(data, "<u8"), dtype=np.uint64)
 
 
 class Block:
@@ -40,8 +64,9 @@ class Block:
         word = words[tokens]
         before = np.where(self.first, _START, np.roll(word, 1))
         # the lowest bit tells words from pairs
-        single = mix(word) | np.uint64(1)
-        pair = mix(before * np.uint64(0xD6E8FEB86659FD93) + word) & ~np.uint64(1)
+        spare = np.uint64(64 - _KEY_BITS)
+        single = mix(word) >> spare | np.uint64(1)
+        pair = mix(before * np.uint64(0xD6E8FEB86659FD93) + word) >> spare & ~np.uint64(1)
         self.keys, where = np.unique(np.concatenate([single, pair]), return_inverse=True)
         self.word, self.pair = where[:len(tokens)], where[len(tokens):]
         self.before = np.where(self.first, 0, np.roll(self.word, 1))
@@ -71,7 +96,7 @@ def _encode(batches):
             learned = batch.column(2).to_numpy(zero_copy_only=False)[part]
             yield pa.RecordBatch.from_pylist([{
                 "block": task + made, "doc_ids": batch.column(0)[part].to_pylist(), "learned": learned.tolist(),
-                "ends": ends.tolist(), "words": words.tobytes(), "tokens": tokens.astype("<i4").tobytes(),
+                "ends": ends.tolist(), "words": pack_sorted(words), "tokens": to_planes(tokens.astype("<i4")),
                 "n_learned": int(np.diff(ends)[learned].sum())}], _BLOCKS)
             made += 1
 
@@ -82,7 +107,7 @@ _BLOCKS = pa.schema([
 
 
 def _read(row: dict) -> Block:
-    return Block(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], "<i4"),
+    return Block(unpack_sorted(row["words"]), from_planes(row["tokens"], "<i4"),
                  np.array(row["ends"], np.int64), np.array(row["learned"], bool))
 
 
@@ -98,14 +123,14 @@ def _ask(bits: int):
         for row in _rows(batches):
             block = _read(row)
             counts = block.counts().astype("<u4")
-            part = (block.keys >> np.uint64(64 - bits)).astype(np.int64)
+            part = (block.keys >> np.uint64(_KEY_BITS - bits)).astype(np.int64)
             cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
             for i in range(0, len(cuts) - 1, 1000):
                 spans = list(zip(cuts[i:i + 1000].tolist(), cuts[i + 1:i + 1001].tolist(), strict=False))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part[[a for a, _ in spans]]), pa.array([row["block"]] * len(spans), pa.int64()),
-                     pa.array([block.keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                     pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                     pa.array([pack_sorted(block.keys[a:b]) for a, b in spans], pa.binary()),
+                     pa.array([to_planes(counts[a:b]) for a, b in spans], pa.binary())],
                     ["part", "block", "keys", "counts"])
     return rows
 
@@ -113,12 +138,12 @@ def _ask(bits: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Add up the counts of one range of keys and give each block those that it asked for.
     One more row, without a block, has the number of different training words."""
-    asked = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    asked = [unpack_sorted(k) for k in table["keys"].to_pylist()]
     keys, where = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.bincount(where, np.concatenate([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]), len(keys)).astype("<i8")
+    total = np.bincount(where, np.concatenate([from_planes(c, "<u4") for c in table["counts"].to_pylist()]), len(keys)).astype("<i8")
     known = int(np.count_nonzero(total[(keys & np.uint64(1)) == 1]))
     cuts = np.cumsum([0, *map(len, asked)])
-    answers = [total[where[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    answers = [to_planes(total[where[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     return pa.table({"part": pa.array([table["part"][0].as_py()] * (len(asked) + 1), pa.int64()),
                      "block": pa.array([*table["block"].to_pylist(), None], pa.int64()),
                      "totals": pa.array([*answers, None], pa.binary()),
@@ -139,7 +164,7 @@ def _chances(block: Block, totals: np.ndarray, tokens: int, docs: int, deleted:
 
 
 def _totals(row: dict) -> np.ndarray:
-    return np.concatenate([np.frombuffer(a["totals"], "<i8") for a in row["answers"]])
+    return np.concatenate([from_planes(a["totals"], "<i8") for a in row["answers"]])
 
 
 def _tally(tokens: int, docs: int):
