@@ -30,25 +30,29 @@ _KEY_BITS = 56
 
 
 def to_planes(values: np.ndarray) -> bytes:
-    """First the lowest byte of every value, then the next bytes. High bytes are mostly zero,
-    and next to each other they compress to almost nothing."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Whole numbers from 0 up in as few bytes each as the largest needs: first the lowest byte of
+    every value, then the next bytes. Like bytes next to each other compress well."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    planes = values.astype("<u8").view(np.uint8).reshape(len(values), 8).T
+    return bytes([width]) + planes[:width].tobytes()
 
 
-def from_planes(data: bytes, kind: str) -> np.ndarray:
+def from_planes(data: bytes) -> np.ndarray:
     """Undo :func:`to_planes`."""
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    planes = np.frombuffer(data, np.uint8)[1:].reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :data[0]] = planes.T
+    return out.view("<i8").ravel()
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
     """Ascending 64-bit values as the planes of their steps."""
-    return to_planes(np.diff(values, prepend=np.uint64(0)).astype("<u8"))
+    return to_planes(np.diff(values, prepend=np.uint64(0)))
 
 
 def unpack_sorted(data: bytes) -> np.ndarray:
     """Undo :func:`pack_sorted`."""
-    return np.cumsum(from_planes(data, "<u8"), dtype=np.uint64)
+    return np.cumsum(from_planes(data).view(np.uint64), dtype=np.uint64)
 
 
 class Block:
@@ -69,7 +73,6 @@ class Block:
         pair = mix(before * np.uint64(0xD6E8FEB86659FD93) + word) >> spare & ~np.uint64(1)
         self.keys, where = np.unique(np.concatenate([single, pair]), return_inverse=True)
         self.word, self.pair = where[:len(tokens)], where[len(tokens):]
-        self.before = np.where(self.first, 0, np.roll(self.word, 1))
 
     def counts(self) -> np.ndarray:
         """How often each key stands in the block's training documents."""
@@ -96,7 +99,7 @@ def _encode(batches):
             learned = batch.column(2).to_numpy(zero_copy_only=False)[part]
             yield pa.RecordBatch.from_pylist([{
                 "block": task + made, "doc_ids": batch.column(0)[part].to_pylist(), "learned": learned.tolist(),
-                "ends": ends.tolist(), "words": pack_sorted(words), "tokens": to_planes(tokens.astype("<i4")),
+                "ends": ends.tolist(), "words": pack_sorted(words), "tokens": to_planes(tokens),
                 "n_learned": int(np.diff(ends)[learned].sum())}], _BLOCKS)
             made += 1
 
@@ -107,7 +110,7 @@ _BLOCKS = pa.schema([
 
 
 def _read(row: dict) -> Block:
-    return Block(unpack_sorted(row["words"]), from_planes(row["tokens"], "<i4"),
+    return Block(unpack_sorted(row["words"]), from_planes(row["tokens"]),
                  np.array(row["ends"], np.int64), np.array(row["learned"], bool))
 
 
@@ -122,14 +125,16 @@ def _ask(bits: int):
     def rows(batches):
         for row in _rows(batches):
             block = _read(row)
-            counts = block.counts().astype("<u4")
+            counts = block.counts()
+            # all keys of a range begin alike, so the rest tells them apart
+            rest = block.keys & np.uint64((1 << _KEY_BITS - bits) - 1)
             part = (block.keys >> np.uint64(_KEY_BITS - bits)).astype(np.int64)
             cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
             for i in range(0, len(cuts) - 1, 1000):
                 spans = list(zip(cuts[i:i + 1000].tolist(), cuts[i + 1:i + 1001].tolist(), strict=False))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part[[a for a, _ in spans]]), pa.array([row["block"]] * len(spans), pa.int64()),
-                     pa.array([pack_sorted(block.keys[a:b]) for a, b in spans], pa.binary()),
+                     pa.array([pack_sorted(rest[a:b]) for a, b in spans], pa.binary()),
                      pa.array([to_planes(counts[a:b]) for a, b in spans], pa.binary())],
                     ["part", "block", "keys", "counts"])
     return rows
@@ -138,9 +143,10 @@ def _ask(bits: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Add up the counts of one range of keys and give each block those that it asked for.
     One more row, without a block, has the number of different training words."""
+    # made of the ends of keys, which are unique within a range
     asked = [unpack_sorted(k) for k in table["keys"].to_pylist()]
     keys, where = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.bincount(where, np.concatenate([from_planes(c, "<u4") for c in table["counts"].to_pylist()]), len(keys)).astype("<i8")
+    total = np.bincount(where, np.concatenate([from_planes(c) for c in table["counts"].to_pylist()]), len(keys)).astype("<i8")
     known = int(np.count_nonzero(total[(keys & np.uint64(1)) == 1]))
     cuts = np.cumsum([0, *map(len, asked)])
     answers = [to_planes(total[where[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -150,38 +156,48 @@ def _answer(table: pa.Table) -> pa.Table:
                      "known": pa.array([0] * len(asked) + [known], pa.int64())})
 
 
-def _chances(block: Block, totals: np.ndarray, tokens: int, docs: int, deleted: bool) -> tuple[np.ndarray, ...]:
+def _shares(word: np.ndarray, pair: np.ndarray, before: np.ndarray, tokens: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """For each token: size class of the count of the word before, share after that word,
-    share among all words. ``deleted`` leaves out what the token's own document counted."""
-    word, pair = totals[block.word], totals[block.pair]
-    before = np.where(block.first, docs, totals[block.before])
-    if deleted:
-        own_word, own_pair, own_before = block.own_counts()
-        word, pair, before = word - own_word, pair - own_pair, before - own_before
-        tokens = tokens - np.bincount(block.row)[block.row]
-    size = np.frexp(before.astype(float))[1]
-    return size, pair / np.maximum(before, 1), word / np.maximum(tokens, 1)
+    share among all words."""
+    return np.frexp(before.astype(float))[1], pair / np.maximum(before, 1), word / np.maximum(tokens, 1)
 
 
-def _totals(row: dict) -> np.ndarray:
-    return np.concatenate([from_planes(a["totals"], "<i8") for a in row["answers"]])
+def _level(chance: np.ndarray) -> np.ndarray:
+    return np.where(chance > 0, 1 + np.round(-_LEVELS * np.log2(np.maximum(chance, 1e-30))), 0).astype(np.int64)
 
 
-def _tally(tokens: int, docs: int):
-    """How many training tokens have about the same chances."""
-    def level(chance: np.ndarray) -> np.ndarray:
-        return np.where(chance > 0, 1 + np.round(-_LEVELS * np.log2(np.maximum(chance, 1e-30))), 0).astype(np.int64)
+def _before(word: np.ndarray, ends: np.ndarray, docs: int) -> np.ndarray:
+    """Counts of the words before, given the words' own; each text starts after one mark."""
+    out = np.roll(word, 1)
+    out[ends[:-1]] = docs
+    return out
 
+
+def _count(tokens: int, docs: int):
+    """For each block, its tokens' counts, and how many training tokens have about the same
+    chances once their own document's counts are left out."""
     def rows(batches):
         for row in _rows(batches):
             block = _read(row)
-            size, after, alone = _chances(block, _totals(row), tokens, docs, deleted=True)
-            code = ((size.astype(np.int64) << 32) + (level(after) << 16) + level(alone))[block.learned]
+            totals = np.concatenate([from_planes(a["totals"]) for a in row["answers"]])
+            word, pair = totals[block.word], totals[block.pair]
+            own_word, own_pair, own_before = block.own_counts()
+            size, after, alone = _shares(
+                word - own_word, pair - own_pair, _before(word, np.array(row["ends"]), docs) - own_before,
+                tokens - np.bincount(block.row)[block.row])
+            code = ((size.astype(np.int64) << 32) + (_level(after) << 16) + _level(alone))[block.learned]
             code, times = np.unique(code, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(times)], ["code", "times"])
+            yield pa.RecordBatch.from_pylist([{
+                "doc_ids": row["doc_ids"], "learned": row["learned"], "ends": row["ends"], "word": to_planes(word),
+                "pair": to_planes(pair), "code": code.tolist(), "times": times.tolist()}], _COUNTED)
     return rows
 
 
+_COUNTED = pa.schema([
+    ("doc_ids", pa.list_(pa.int64())), ("learned", pa.list_(pa.bool_())), ("ends", pa.list_(pa.int64())),
+    ("word", pa.binary()), ("pair", pa.binary()), ("code", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+
+
 def learn_weights(code: np.ndarray, times: np.ndarray, known: int, steps: int = 100) -> np.ndarray:
     """Expectation-maximisation of the three weights for each size class of the word before."""
     chance = [np.where(c > 0, 2.0 ** ((1 - c) / _LEVELS), 0) for c in ((code >> 16) & 0xFFFF, code & 0xFFFF)]
@@ -200,8 +216,9 @@ def learn_weights(code: np.ndarray, times: np.ndarray, known: int, steps: int =
 def _score(tokens: int, docs: int, known: int, weights: np.ndarray):
     def rows(batches):
         for row in _rows(batches):
-            block, totals = _read(row), _totals(row)
-            size, after, alone = _chances(block, totals, tokens, docs, deleted=False)
+            count, ends, n = from_planes(row["word"]), np.array(row["ends"], np.int64), len(row["doc_ids"])
+            doc = np.repeat(np.arange(n), np.diff(ends))
+            size, after, alone = _shares(count, from_planes(row["pair"]), _before(count, ends, docs), tokens)
             mixed = weights[size]
             # a word before that was never seen says nothing, so the others share its weight
             mixed = np.where((size == 0)[:, None], mixed * [0, 1, 1], mixed)
@@ -209,13 +226,11 @@ def _score(tokens: int, docs: int, known: int, weights: np.ndarray):
                 mixed = mixed * [0, 0, 1]
             mixed /= mixed.sum(axis=1, keepdims=True)
             chance = mixed[:, 0] * after + mixed[:, 1] * alone + mixed[:, 2] / (known + 1)
-            count = totals[block.word]
             base = np.log10((count + 1) / (tokens + known + 1))
-            n = len(row["doc_ids"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row["doc_ids"], pa.int64()), pa.array(row["learned"], pa.bool_()),
-                 pa.array(np.bincount(block.row, minlength=n)), pa.array(np.bincount(block.row, count > 0, n).astype(np.int64)),
-                 pa.array(np.bincount(block.row, base, n)), pa.array(np.bincount(block.row, np.log10(chance), n))],
+                 pa.array(np.bincount(doc, minlength=n)), pa.array(np.bincount(doc, count > 0, n).astype(np.int64)),
+                 pa.array(np.bincount(doc, base, n)), pa.array(np.bincount(doc, np.log10(chance), n))],
                 ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
     return rows
 
@@ -239,22 +254,23 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                     "words binary, tokens binary, n_learned long"))
     size = blocks.agg(
         F.coalesce(F.sum("n_learned"), F.lit(0)), F.coalesce(F.sum(F.size(F.filter("learned", lambda x: x))), F.lit(0)),
-        F.coalesce(F.sum(F.octet_length("tokens") / 4), F.lit(0))).first()
+        F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0))).first()
     tokens, learned_docs = size[0], size[1]
     bits = max(4, int(size[2] / RANGE_TOKENS).bit_length() + 1)
     answers = scratch.store(
         blocks.mapInArrow(_ask(bits), "part long, block long, keys binary, counts binary")
         .groupBy("part").applyInArrow(_answer, "part long, block long, totals binary, known long"))
     known = answers.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
-    # both passes below read this, so it is joined once, and then its parts can go
-    answered = scratch.store(blocks.join(
-        answers.where("block is not null").groupBy("block")
-        .agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers")), "block"))
+    counted = scratch.store(
+        blocks.join(answers.where("block is not null").groupBy("block")
+                    .agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers")), "block")
+        .mapInArrow(_count(tokens, learned_docs), "doc_ids array<long>, learned array<boolean>, ends array<long>, "
+                    "word binary, pair binary, code array<long>, times array<long>"))
     scratch.drop(blocks, answers)
-    tally = answered.mapInArrow(_tally(tokens, learned_docs), "code long, times long").groupBy("code").agg(F.sum("times"))
+    tally = counted.select(F.explode(F.arrays_zip("code", "times")).alias("t")).groupBy("t.code").agg(F.sum("t.times"))
     table = np.array([tuple(r) for r in tally.collect()], np.int64).reshape(-1, 2)
     weights = learn_weights(table[:, 0], table[:, 1], known)
-    return answered.mapInArrow(
+    return counted.select("doc_ids", "learned", "ends", "word", "pair").mapInArrow(
         _score(tokens, learned_docs, known, weights),
         "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double") \
         .withColumn("train_tokens", F.lit(tokens).cast("long"))

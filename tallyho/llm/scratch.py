@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.session import checkpoint_root
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A folder of its own under the session's checkpoint folder."""
@@ -21,10 +23,15 @@ class Scratch:
         self._made = 0
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return the written table."""
+        """Write ``df`` and return the written table. Its shuffle files go as soon as it is written."""
         path = f"{self.root}/{self._made}"
         self._made += 1
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEANUP)
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         out = self.spark.read.schema(df.schema).parquet(path)
         out._scratch_path = path
         return out

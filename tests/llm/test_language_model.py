@@ -100,7 +100,8 @@ def test_scores_equal_a_plain_model(make_docs):
 
 def test_planes_round_trip():
     rng = np.random.default_rng(6)
-    for n in (0, 1, 1000):
-        keys = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+    for n, bits in ((0, 8), (1, 63), (1000, 63), (1000, 20)):
+        values = rng.integers(0, 1 << bits, n)
+        assert (from_planes(to_planes(values)) == values).all()
+        keys = np.unique(values.astype(np.uint64) * np.uint64(2))
         assert (unpack_sorted(pack_sorted(keys)) == keys).all()
-        assert (from_planes(to_planes(keys.view("<i8")), "<i8") == keys.view("<i8")).all()
