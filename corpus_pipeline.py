@@ -15,6 +15,7 @@ from tallyho.sources.tables import read_table
 
 
 PASSAGE_WORDS = 51
+LEAK_WORDS = 8
 
 
 def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -47,8 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    return _with_ids(docs, benchmark_overlaps(docs, read_table(spark, source_dir, "benchmark")), "left_anti")
+    """Documents that repeat no benchmark item. Fewer than ``LEAK_WORDS`` equal words are no leak,
+    as any text may hold a short phrase."""
+    overlaps = benchmark_overlaps(docs, read_table(spark, source_dir, "benchmark"))
+    return _with_ids(docs, overlaps.where(F.col("n_equal") >= LEAK_WORDS), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

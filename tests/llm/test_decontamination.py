@@ -100,3 +100,16 @@ def test_ignores_the_case_of_accented_letters(spark, make_docs):
     bench = spark.createDataFrame([(1, item), (2, "ÉTÉ ÇA OÙ DÉJÀ VOILÀ ŒUVRE TÊTE FORÊT NOËL")], "item_id long, text string")
     docs = make_docs([item.upper(), "été ça où déjà voilà œuvre tête forêt noël"])
     assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, bench).collect()} == {(0, 1), (1, 2)}
+
+
+def test_finds_items_of_a_few_words(spark, make_docs):
+    bench = spark.createDataFrame([(1, "two Words"), (2, "the capital of France is Paris"), (3, "one"), (4, " ")], "item_id long, text string")
+    docs = make_docs(["some two words two words", "two", "it says the capital of france is paris .", "the capital of france is lyon", "one"])
+    rows = benchmark_overlaps(docs, bench).collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 1, 1, 2, 2), (2, 2, 2, 6, 6), (4, 3, 0, 1, 1)]
+
+
+def test_texts_that_repeat_one_word(spark, make_docs):
+    bench = spark.createDataFrame([(1, "ha " * 60)], "item_id long, text string")
+    rows = benchmark_overlaps(make_docs(["ha " * 60_000, "ha " * 12]), bench).collect()
+    assert [(r.doc_id, r.item_id, r.n_equal) for r in rows] == [(0, 1, 60)]
