@@ -82,9 +82,9 @@ def _describe(width: int):
                     prints.append(_fingerprint(shingles))
                     bands.append(_band_keys(signature(shingles)) if len(shingles) else [])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
+                batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
                 pa.array([p[1] for p in prints], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "print_a", "print_b", "bands"])
+                ["doc_id", "text_hash", "n_shingles", "print_a", "print_b", "bands"])
     return rows
 
 
@@ -158,21 +158,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the links that join groups. No pairs of a bucket are written out.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
+        .withColumn("text_hash", F.xxhash64("text"))
     described = scratch.store(source.mapInArrow(
-        _describe(width), "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>")
+        _describe(width), "doc_id long, text_hash long, n_shingles long, print_a long, print_b long, bands array<long>")
         .withColumn("row_id", F.monotonically_increasing_id()))
     prints = ["n_shingles", "print_a", "print_b"]
-    # nodes: one per distinct set
+    # nodes: one per distinct set, with its smallest id and the text that this id has
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
     nodes = scratch.store(described.where("n_shingles > 0").groupBy(*prints).agg(
-        F.min("row_id").alias("node"), F.min("doc_id").alias("doc_id"), F.min_by("bands", "row_id").alias("bands")))
+        F.min("row_id").alias("node"), F.min(place).alias("place"), F.min_by("bands", "row_id").alias("bands"))
+        .select("*", "place.doc_id", "place.text_hash").drop("place"))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = scratch.store(members.join(hubs, "bucket"))
 
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi") \
-        .select("node", F.col("doc_id").alias("id"), "print_a")
-    sets = scratch.store(source.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+        .select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "print_a")
+    # copies of a text without ids can't be told apart, so one stands for all
+    texts = source.where("doc_id is not null").union(source.where("doc_id is null").dropDuplicates(["text_hash"]))
+    sets = scratch.store(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
                          .select("node", "text", "print_a")
                          .mapInArrow(_full_sets(width), "node long, shingles array<long>"))
 
@@ -211,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     answer = named.join(smallest, "component").select(*prints, "component_id")
-    out = scratch.store(described.drop("bands").join(answer, prints, "left").select(
+    out = scratch.store(described.drop("bands", "text_hash").join(answer, prints, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
     scratch.drop(described, nodes, members, sets, links, all_links)
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -64,6 +64,16 @@ def test_large_bucket_of_near_copies(make_docs):
     assert sorted(tuple(r) for r in got) == plain_groups(list(enumerate(texts)))
 
 
+def test_near_copies_without_ids(make_docs):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(100)]
+    texts = [edited(rng, words, 1) for _ in range(3000)]
+    got = near_duplicates(make_docs(texts + texts[:500] + ["alone"], [None] * 3400 + [9] * 100 + [None])).collect()
+    assert len(got) == 3501
+    assert {r.component_id for r in got if r.n_shingles > 1} == {9}
+    assert [(r.component_id, r.kept) for r in got if r.n_shingles == 1] == [(None, True)]
+
+
 def test_test_tables(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         docs = spark.read.parquet(f"{folder}/documents.parquet")
