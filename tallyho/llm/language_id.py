@@ -12,16 +12,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.words import mix, text_blocks, words_of
 
 ORDER = 5
 SAMPLE_DOCS = 1000
-SAMPLE_WORDS = 60_000
 _CALIBRATION = 200
-_CALIBRATION_SHARE = _CALIBRATION / (SAMPLE_DOCS + _CALIBRATION)
 _START, _END = "\x02", "\x03"
 
 
@@ -188,9 +186,10 @@ def _mean_costs(models: LanguageModels):
     return rows
 
 
-def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
-    """Train on about ``SAMPLE_DOCS`` documents of each language, chosen by a hash of their id,
-    and of their words the ``SAMPLE_WORDS`` most frequent; both bounds hold for any input.
+def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                    sample_docs: int = SAMPLE_DOCS) -> LanguageModels:
+    """Train on all words of about ``sample_docs`` documents of each language, chosen by a hash of
+    their id. The driver holds the different words of these documents.
 
     Before that, a sixth of each language's documents, at least one and at most about
     ``_CALIBRATION``, is set aside. They set how sharply costs turn into a score, and the bits
@@ -205,18 +204,17 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not sizes:
         return LanguageModels([])
     # documents drawn up to ``aside`` calibrate, those after it up to ``end`` train
-    aside = {r["lang"]: max(r["low"], min(_CALIBRATION_SHARE, _CALIBRATION / r["n"])) for r in sizes}
+    aside = {r["lang"]: max(r["low"], min(_CALIBRATION / (sample_docs + _CALIBRATION), _CALIBRATION / r["n"])) for r in sizes}
     for r in sizes:
         if aside[r["lang"]] >= r["high"]:
             aside[r["lang"]] = r["low"] if r["low"] < r["high"] else -1.0
-    end = {r["lang"]: aside[r["lang"]] + SAMPLE_DOCS / r["n"] for r in sizes}
+    end = {r["lang"]: aside[r["lang"]] + sample_docs / r["n"] for r in sizes}
     of_language = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("lang")]
     words = labelled.where((draw > of_language(aside)) & (draw <= of_language(end))) \
         .select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")) \
         .groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts: dict[str, dict[str, int]] = {r["lang"]: {} for r in sizes}
-    for r in words.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_WORDS).collect():
+    for r in words.toLocalIterator():
         if word := letters_only(r["word"]):
             counts[r["lang"]][word] = counts[r["lang"]].get(word, 0) + r["count"]
     models = train(counts)
