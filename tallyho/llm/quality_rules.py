@@ -1,8 +1,9 @@
 """Document quality by weak supervision.
 
 Each rule votes for or against a text or abstains. Expectation-maximisation over the vote
-patterns of all documents estimates how often each rule is right, without any labels, and
-the posterior probability of good quality takes the place of "every rule must pass".
+patterns of the documents that pass a plain base rule estimates how often each rule is right,
+without any labels, and the posterior probability of good quality takes the place of "every
+rule must pass".
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _MARKS = np.isin(np.arange(256), list(b"!?.,;:#*$%&|<>"))
 RULES: dict[str, tuple[str, str, float, float, str, int]] = {
     "symbols": ("n_symbols", "n_words", 0.10, 0.03, "n_words", 1),
     "capitals": ("n_upper", "n_letters", 0.60, 0.20, "n_letters", 20),
-    "repeated windows": ("n_repeat_words", "n_words", 0.30, 0.05, "n_words", 20),
+    "repeated windows": ("n_repeat_words", "n_words", 0.20, 0.05, "n_words", 20),
     "echoed words": ("n_echo_words", "n_words", 0.20, 0.05, "n_words", 10),
     "marked words": ("n_marked_words", "n_words", 0.50, 0.30, "n_words", 10),
     "repeated lines": ("n_dup_lines", "n_lines", 0.30, 0.10, "n_lines", 4),
@@ -155,7 +156,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counted = scratch.store(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
                             .mapInArrow(_features, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)))
     votes = {f"v{i}": _vote(*rule) for i, rule in enumerate(RULES.values())}
-    # documents that fail the base rule are out already and would teach the rules nothing
+    # with documents that fail the base rule, the two classes learned would be those that pass it
+    # and those that fail, and other faults would no longer count
     base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     voted = counted.withColumns(votes).withColumn("base_failed", base_failed)
     patterns = voted.where("not base_failed").groupBy(*votes).count().collect()
