@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyho.operators import recommend as module
@@ -26,6 +28,38 @@ def test_customers_get_what_people_like_them_buy(spark, monkeypatch, block):
         assert {product for _, product, _ in best[:2]} == {10 * (customer % 2) + p for p in (customer % 10, (customer + 3) % 10)}
 
 
+def test_ids_beyond_32_bits(spark):
+    far = 10_000_000_000
+    # made-up shop: even customers buy products 0-9, odd ones 10-19, each all but one of them
+    pairs = [(far * (c % 3) + c, far * (p % 2) + 10 * (c % 2) + p) for c in range(60) for p in range(10) if p != c % 10]
+    rows = recommend(spark.createDataFrame(pairs, "customer long, product long"), k=1, regularisation=0.05).collect()
+    assert {(r.customer, r.product) for r in rows} == {(far * (c % 3) + c, far * (c % 2) + 10 * (c % 2) + c % 10) for c in range(60)}
+
+
+@pytest.mark.parametrize("step", [7, 1000])
+def test_search_that_ends_early_finds_the_same(step):
+    rnd = np.random.default_rng(4)
+    # made-up vectors of very different lengths; every third product has an equal one
+    vectors = (rnd.normal(size=(200, 4)) * rnd.exponential(size=(200, 1)) ** 3).astype(np.float32)
+    vectors[::3] = vectors[1]
+    ids, own = np.sort(rnd.choice(10**12, 200, replace=False)), rnd.normal(size=(30, 4)).astype(np.float32)
+    own[3] = 0
+    bought = [sorted({int(x) for x in rnd.choice(ids, 190 if c == 5 else c)} | {7}) for c in range(30)]
+    bought[5] = [int(x) for x in ids[4:]]  # four products are left
+    batch = pa.RecordBatch.from_arrays([pa.array(range(30)), pa.array(bought, pa.list_(pa.int64())),
+                                        pa.array(own.tolist(), pa.list_(pa.float32()))], ["customer", "bought", "features"])
+    found = defaultdict(list)
+    for part in module._best_of_block(ids, vectors, 6, step)([batch]):
+        for r in part.to_pylist():
+            found[r["customer"]].append((r["product"], r["score"]))
+    for c in range(30):
+        scores = dict(zip(ids.tolist(), (vectors.astype(float) @ own[c].astype(float)).tolist()))
+        left = sorted((-round(s, 4), p) for p, s in scores.items() if p not in bought[c])[:6]
+        assert len(found[c]) == (4 if c == 5 else 6)
+        assert [p for p, _ in found[c]] == [p for _, p in left]
+        assert [s for _, s in found[c]] == pytest.approx([-s for s, _ in left], abs=2e-4)
+
+
 def test_nobody_bought_anything(spark):
     assert recommend(spark.createDataFrame([(None, 1)], "customer long, product long")).count() == 0
 
