@@ -6,9 +6,9 @@ delivered; each micro-batch covers the ids in ``(start, end]`` that have arrived
 into id ranges that the executors read in parallel. Because a batch is defined only by its
 offsets, Spark can replay it after a failure and gets the same rows.
 
-Options: ``path``; ``numPartitions``, the least number of ranges in a batch (4);
-``linesPerPartition``, the most ids in a range (1,000,000); ``upTo``, the highest id that
-this run delivers (default: all that is there). A later run with the same checkpoint and a
+Options: ``path``; ``numPartitions``, the ranges in a batch (4); ``linesPerPartition``, about
+the most lines in a range (1,000,000), so that larger batches get more ranges; ``upTo``, the
+highest id that this run delivers (default: all that is there). A later run with the same checkpoint and a
 higher ``upTo`` goes on from there.
 
 Usage::
@@ -19,6 +19,7 @@ Usage::
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -40,21 +41,23 @@ def _dataset(path: str):
     return ds.dataset(path, format="parquet")
 
 
-def _id_bounds(path: str) -> tuple[int, int] | None:
-    """Smallest and largest line id present, from parquet row-group statistics (no data is
-    read where a file has them); None for an empty table."""
+def _row_groups(path: str) -> list[tuple[int, int, int]]:
+    """Smallest id, largest id and number of lines of each part of the table, from parquet
+    row-group statistics (no data is read where a file has them)."""
     import pyarrow.compute as pc
     found = []
     for fragment in _dataset(path).get_fragments():
         meta = fragment.metadata
         col = meta.schema.to_arrow_schema().get_field_index("line_id")
-        stats = [meta.row_group(i).column(col).statistics for i in range(meta.num_row_groups)]
+        groups = [meta.row_group(i) for i in range(meta.num_row_groups)]
+        stats = [g.column(col).statistics for g in groups]
         if all(s is not None and s.has_min_max for s in stats):
-            found += [v for s in stats for v in (s.min, s.max)]
+            found += [(int(s.min), int(s.max), g.num_rows) for s, g in zip(stats, groups)]
         else:
             ends = pc.min_max(fragment.to_table(columns=["line_id"]).column("line_id")).as_py()
-            found += [v for v in ends.values() if v is not None]
-    return (int(min(found)), int(max(found))) if found else None
+            if ends["min"] is not None:
+                found.append((int(ends["min"]), int(ends["max"]), meta.num_rows))
+    return found
 
 
 def _read_range(path: str, low: int, high: int):
@@ -76,18 +79,33 @@ class _Lines:
         """The highest id to deliver now."""
         if self.up_to is not None:
             return int(self.up_to)
-        bounds = _id_bounds(self.path)
-        return bounds[1] if bounds else _BEFORE_FIRST
+        return max((high for _, high, _ in _row_groups(self.path)), default=_BEFORE_FIRST)
 
     def split(self, low: int, high: int) -> list[LineRange]:
-        """Ranges that cover the ids in ``(low, high]``."""
-        if low == _BEFORE_FIRST:
-            bounds = _id_bounds(self.path)
-            low = bounds[0] - 1 if bounds else high
-        if high <= low:
-            return []
-        step = min(self.most, -(-(high - low) // self.parts))
-        return [LineRange(at, min(at + step, high)) for at in range(low, high, step)]
+        """Ranges that cover the lines with ids in ``(low, high]``. Their number follows from
+        the number of lines, however far apart the ids are."""
+        runs: list[list] = []  # (from, to] of ids that lie together, and about how many lines
+        for first, last, lines in sorted(_row_groups(self.path)):
+            start, end = max(first - 1, low), min(last, high)
+            if start >= end:
+                continue
+            lines *= (end - start) / (last - first + 1)
+            if runs and start < runs[-1][1]:
+                runs[-1][1:] = max(end, runs[-1][1]), runs[-1][2] + lines
+            else:
+                runs.append([start, end, lines])
+        size = min(self.most, sum(lines for *_, lines in runs) / self.parts)
+        ranges: list[LineRange] = []
+        room = 0.0  # for lines in the last range
+        for start, end, lines in runs:
+            if lines <= room:
+                ranges[-1].high = end
+                room -= lines
+                continue
+            step = -(-(end - start) // max(1, math.ceil(lines / size - 1e-9)))
+            ranges += [LineRange(at, min(at + step, end)) for at in range(start, end, step)]
+            room = size - lines if lines < size else 0.0
+        return ranges
 
     def read(self, partition: LineRange) -> Iterator:
         return _read_range(self.path, partition.low, partition.high)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyho.streaming.line_source import register_line_source
+from tallyho.streaming.line_source import _Lines, register_line_source
 from tallyho.streaming.sinks import archive, archived_total, land_posts, landed_posts, preview
 from tallyho.streaming.sources import POST_SCHEMA, read_post_json, write_post_json
 
@@ -129,6 +129,23 @@ def test_line_source_goes_on_from_one_limit_to_the_next(spark):
     assert len([n for n in os.listdir(f"{root}/ck/commits") if n.isdigit()]) == 3
 
 
+def test_line_source_splits_by_lines_however_far_apart_their_ids_are(spark):
+    root = scratch()
+    far = 10**12
+    rows = [(far * (i // 100) + i, f"line {i}") for i in range(400)]  # made-up lines
+    for k in range(4):
+        land_parquet(spark, rows[100 * k:100 * (k + 1)], "line_id bigint, value string", f"{root}/lines/part={k}", 1)
+    land_parquet(spark, rows, "line_id bigint, value string", f"{root}/mixed", 1)
+    for path, options, most in ((f"{root}/lines", {}, 4), (f"{root}/lines", {"numPartitions": "2"}, 2), (f"{root}/mixed", {}, 4),
+                                (f"{root}/lines", {"linesPerPartition": "10"}, 40)):
+        source = _Lines({"path": path} | options)
+        ranges = source.split(-1, source.last())
+        assert len(ranges) == most
+        read = [row for part in ranges for batch in source.read(part) for row in batch.to_pylist()]
+        assert [(r["line_id"], r["value"]) for r in read] == rows
+    assert not source.split(1000, far)
+
+
 def test_output_of_another_checkpoint_is_refused(spark):
     root = scratch()
     land_parquet(spark, _posts(30), POST_SCHEMA, f"{root}/in", 2)
