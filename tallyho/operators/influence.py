@@ -41,8 +41,9 @@ def link_influence(nodes: DataFrame, links: DataFrame, follow: float = 0.85, tol
         if change * follow / (1 - follow) <= tolerance * least:
             break
         part = ranks.select(F.col("node").alias("source"), (F.col("influence") / F.col("links")).alias("part"))
-        received = links.join(part, "source").groupBy(F.col("target").alias("node")).agg(F.sum("part").alias("received"))
-        ranks = stored(ranks.join(received, "node", "left").select(
+        # both sides are shuffled: a broadcast would pass through the driver again in every round
+        received = links.join(part.hint("merge"), "source").groupBy(F.col("target").alias("node")).agg(F.sum("part").alias("received"))
+        ranks = stored(ranks.join(received.hint("merge"), "node", "left").select(
             "node", "links", "linked_by", F.col("influence").alias("previous"),
             (least + follow * (F.coalesce("received", F.lit(0.0)) + (idle or 0.0) / count)).alias("influence")))
     return ranks.select("node", "linked_by", "influence")

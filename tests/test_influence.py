@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyho.operators import influence as module
 from tallyho.operators.influence import link_influence
 from tallyho.plans.posts import author_influence
 
@@ -38,6 +39,15 @@ def test_equals_a_linear_system(spark):
     check([tuple(r) for r in found.collect()], solve(nodes, links))
 
 
+def test_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, real = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df: plans.append(df._jdf.queryExecution().toString()) or real(df))
+    link_influence(spark.createDataFrame([("a",), ("b",), ("c",)], "node string"),
+                   spark.createDataFrame([("a", "b"), ("b", "c")], "source string, target string"))
+    rounds = [plan for plan in plans if "previous" in plan]
+    assert len(rounds) > 5 and not any("Broadcast" in plan for plan in rounds)
+
+
 def test_posts(spark, odd_dir):
     posts = spark.read.parquet(f"{odd_dir}/posts.parquet")
     rows = posts.select("author_handle", "text").collect()
