@@ -91,9 +91,7 @@ def run(name: str, source: str, out: str, args: argparse.Namespace) -> dict:
         retail_plans.write_sales(retail_plans.placed_order_items(*(read_table(spark, source, t) for t in tables)), out)
     elif name == "stock_price_history":
         # the output is kept and grows: files merged before are passed over
-        history, lines = stock_plans.price_history(spark, out), read_table(spark, source, "stock_lines")
-        for row in lines.select("source_file").distinct().toLocalIterator():
-            stock_plans.merge_quote_file(history, lines, row["source_file"])
+        stocks.merge_feed(stock_plans.price_history(spark, out), read_table(spark, source, "stock_lines"))
     elif name == "product_keyed_export":
         exports.product_keyed_export(spark, source, f"{out}/sequence")
     elif name == "retail_delimited_load":

@@ -62,7 +62,7 @@ def stock_line_rejects(lines: DataFrame) -> DataFrame:
 
 def price_history(spark: SparkSession, path: str) -> HistoryTable:
     """The price table under ``path``: per ticker and day the quote with the greatest line id."""
-    return HistoryTable(spark, path, ["ticker", "trade_date"], "line_id", F.date_format("trade_date", "yyyy-MM"))
+    return HistoryTable(spark, path, ["ticker", "trade_date"], "line_id")
 
 
 def merge_quote_file(history: HistoryTable, lines: DataFrame, source_file: str) -> bool:

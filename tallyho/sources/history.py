@@ -1,65 +1,44 @@
 """A table with one current row per key, brought up to date source by source.
 
-The table is kept in parts. Merging a source writes the parts that it touches to a new folder,
-and then one small state table that names the folder of each part and the sources merged so
-far. Readers follow the last whole state, so a merge that stops half-way changes nothing and
-can simply run again.
+Merging a source stores its newest row of each key, under the source's name and with a mark once
+it is whole. The current row of a key is the newest of these. So a merge costs as much as its
+source, however long the history is; sources may be merged at the same time; and a merge that
+stops half-way changes nothing and can simply run again.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.streaming.sinks import partition_values, read_batch, write_batch
-
-_STATE = "kind string, name string, folder string"
+from tallyho.streaming.sinks import batch_path, whole_batches, write_batch
 
 
 class HistoryTable:
     """The table under ``path``. Of rows with equal ``keys``, the one with the greatest
-    ``version_col`` counts. ``part`` (a text made of the keys) says which part a row is in."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version_col: str, part: Column) -> None:
-        self.spark, self.path, self.keys, self.version_col, self.part = spark, path.rstrip("/"), list(keys), version_col, part
+    ``version_col`` counts."""
 
-    def _state(self) -> tuple[int, dict[str, str], set[str]]:
-        """Number of the last whole state, the folder of each part, and the merged sources."""
-        numbers = sorted((int(v) for v in partition_values(self.spark, f"{self.path}/state", "batch_id")), reverse=True)
-        for number in numbers:
-            state = read_batch(self.spark, f"{self.path}/state", number, _STATE)
-            if state is not None:
-                rows = state.collect()  # a row for each part and source
-                return number, {r["name"]: r["folder"] for r in rows if r["kind"] == "part"}, {r["name"] for r in rows if r["kind"] == "source"}
-        return -1, {}, set()
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version_col: str) -> None:
+        self.spark, self.path, self.keys, self.version_col = spark, path.rstrip("/"), list(keys), version_col
 
-    def _read(self, folders: dict[str, str]) -> DataFrame | None:
-        if not folders:
-            return None
-        return self.spark.read.option("basePath", f"{self.path}/rows") \
-            .parquet(*(f"{self.path}/rows/folder={folder}/part={part}" for part, folder in folders.items())).drop("folder", "part")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), self.version_col).alias("row")).select("row.*")
 
     def merge(self, rows: DataFrame, source: str) -> bool:
         """Take in the rows of ``source``; False if a source of this name was merged before."""
-        number, folders, sources = self._state()
-        if source in sources:
+        number = int(hashlib.sha256(source.encode()).hexdigest()[:15], 16)
+        if whole_batches(self.spark, self.path, number):
             return False
-        columns = rows.columns
-        touched = {r[0] for r in rows.select(self.part).distinct().collect()}
-        known = self._read({part: folder for part, folder in folders.items() if part in touched})
-        both = rows if known is None else known.select(columns).unionByName(rows)
-        newest = both.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), self.version_col).alias("row")).select("row.*")
-        folder = uuid.uuid4().hex
-        newest.withColumn("part", self.part).hint("rebalance", "part") \
-            .write.partitionBy("part").parquet(f"{self.path}/rows/folder={folder}")
-        state = [("part", part, name) for part, name in (folders | dict.fromkeys(touched, folder)).items()]
-        state += [("source", name, None) for name in sorted(sources | {source})]
-        write_batch(self.spark.createDataFrame(state, _STATE).coalesce(1), f"{self.path}/state", number + 1)
+        write_batch(self._newest(rows), self.path, number)
         return True
 
     def current(self) -> DataFrame | None:
-        """The current rows; None before the first merge of any row."""
-        return self._read(self._state()[1])
+        """The current rows; None before the first merge."""
+        merged = whole_batches(self.spark, self.path)
+        if not merged:
+            return None
+        return self._newest(self.spark.read.option("basePath", self.path)
+                            .parquet(*(batch_path(self.path, number) for number in merged)).drop("batch_id"))

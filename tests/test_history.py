@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tallyho.jobs.stocks import stock_price_history
 from tallyho.plans import stocks
 from tallyho.sources import history as module
 
@@ -54,3 +55,22 @@ def test_a_merge_that_stops_half_way_runs_again(spark, monkeypatch):
         else:
             assert stocks.merge_quote_file(history, lines, name)
     assert _rows(history) == best
+
+
+def test_a_merge_stores_only_what_its_file_brings(spark):
+    lines, _ = _feed(spark)
+    path = scratch()
+    for name in FILES:
+        stocks.merge_quote_file(stocks.price_history(spark, path), lines, name)
+    new = {(name, *value.split(",")[:2]) for _, name, value in lines.collect() if not value.endswith("N/A")}
+    assert len(new) > 30 and spark.read.parquet(path).count() == len(new)
+
+
+def test_the_whole_feed_whatever_its_files_are_called(spark):
+    lines, best = _feed(spark)
+    names = {"2009.csv": "", "2010.csv": "2010", "2011.csv": "a b/\u00e9=1.csv"}
+    root = scratch()
+    lines.replace(names, subset="source_file").write.parquet(f"{root}/stock_lines.parquet")
+    rows = stock_price_history(spark, root).collect()
+    assert len(rows) == len(best)
+    assert {(r.ticker, str(r.trade_date)): (r.line_id, r.volume) for r in rows} == best
