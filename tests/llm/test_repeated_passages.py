@@ -1,8 +1,10 @@
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
+from tallyho.llm.queries import repeated_passages_removed
 from tallyho.llm.repeated_passages import remove_repeated_passages
 
 
@@ -48,3 +50,24 @@ def test_repeated_rows_whole_characters_and_empty_table(make_docs):
     same = "x" + "é" * 300
     got = remove_repeated_passages(make_docs([same, same, "é" * 300 + "y"], [1, 1, None]), whole_characters=True)
     assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in got.collect()) == [(0, "y"), (1, ""), (1, "")]
+
+
+def test_short_passages_of_many_words_go_from_the_text(spark, tmp_path):
+    rng = random.Random(8)
+    new = lambda n, size: " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyzé") for _ in range(size)) for _ in range(n))
+    letters, short, fewer, long = new(51, 1), new(55, 4), new(45, 5), new(90, 6)
+    texts = [f"{new(70, 6)} {shared} {new(70, 6)}" for shared in (letters, short, fewer, long) for _ in range(2)]
+    texts += [None, "", new(200, 5), f"{short} {new(9, 9)} {long}", texts[0], new(1, 500)]
+    ids = [*range(12), 0, None]
+    spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = repeated_passages_removed(spark, str(tmp_path)).collect()
+    sha = lambda b: hashlib.sha256(b).hexdigest()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_spans, r.kept_sha256) for r in rows) == sorted(
+        (i or 0, len((t or "").encode()), spans, sha(kept)) for i, t, (kept, spans) in zip(ids, texts, plain(texts, 400), strict=True))
+    left = {r.doc_id: r.text for r in rows}
+    for i, shared in ((2, short), (3, short), (6, long), (7, long), (11, short), (11, long)):
+        assert shared[3:-3] not in left[i] and len(left[i]) <= len(texts[i]) - len(shared)
+    assert left[0] == "" and letters not in left[1]
+    for i in (4, 5, 9, 10):
+        assert left[i] == texts[i]
+    assert left[8] == "" and left[None] == texts[-1]
