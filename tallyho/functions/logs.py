parse_access_log: split each log line into its fields once

Symptom: parse_access_log took 59.1 CPU seconds for 1.7 million log lines and 4.7 for 170 thousand, more than ten times as much for ten times the lines.
Evidence: The query plan split the matched line anew for each of its nine fields, and tested again for each whether the line matches. Filters on parsed fields did so once more.
Fix: The step that matches a line now also splits it and hands on the fields. Lines that don't match, and those that hold the separator character, give the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 59 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3815 -> 969 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 112 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 729 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 61 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,36 +30,19 @@ PARSED_COLUMNS = ("matched", "ip", "client", "user", "log_ts", "request", "statu
                   "referer", "agent")
 
 # Field separator used to pull all nine groups out of one regex evaluation. Lines that
-# already contain it take the slower per-group path, so no line is mis-split.
+# already contain it are read group by group, so no line is mis-split.
 _SEP = "\u0001"
 _PACKED = _SEP + _SEP.join(f"${i}" for i in range(1, 10))
 
 
-def _fast_packed(lines: DataFrame, value: Column) -> DataFrame:
-    """Add ``_fast``: the fast pattern's packed groups (or the line unchanged).
-
-    It is produced by a one-element ``explode`` so that Spark evaluates the regex once per
-    row and cannot inline it into predicates pushed further down: filters on parsed fields
-    stay above this step instead of re-running the regex (possibly in a scan task that
-    has not been spread over the cluster yet).
-    """
-    return lines.select("*", F.explode(F.array(F.regexp_replace(value, _FAST_PATTERN, _PACKED)))
-                        .alias("_fast"))
-
-
-def _groups(value: Column, fast: Column) -> tuple[Column, list[Column]]:
-    """(matched, [group1..group9]) for a log line column and its fast packed form."""
-    has_sep = F.instr(value, _SEP) > 0
-    packed = F.when(fast.startswith(_SEP), fast) \
-        .otherwise(F.regexp_replace(value, ACCESS_LOG_PATTERN, _PACKED))
-    parts = F.split(packed, _SEP, -1)
-    matched = F.when(value.isNull(), F.lit(False)) \
-        .when(has_sep, value.rlike(ACCESS_LOG_PATTERN)).otherwise(packed.startswith(_SEP))
-    groups = []
-    for i in range(1, 10):
-        slow = F.regexp_extract(value, ACCESS_LOG_PATTERN, i)
-        groups.append(F.when(matched, F.when(has_sep, slow).otherwise(F.get(parts, i))))
-    return matched, groups
+def _groups(value: Column) -> Column:
+    """The nine groups of a matching line at positions 1 to 9 of an array, which other lines do
+    not fill."""
+    # a packed line starts with the separator, where the full pattern gives up at once
+    packed = F.regexp_replace(F.regexp_replace(value, _FAST_PATTERN, _PACKED), ACCESS_LOG_PATTERN, _PACKED)
+    one_by_one = F.when(value.rlike(ACCESS_LOG_PATTERN), F.array(
+        F.lit(""), *(F.regexp_extract(value, ACCESS_LOG_PATTERN, i) for i in range(1, 10))))
+    return F.when(value.contains(_SEP), one_by_one).otherwise(F.split(packed, _SEP, -1))
 
 
 def matches_access_log(value: Column) -> Column:
@@ -71,25 +54,22 @@ def matches_access_log(value: Column) -> Column:
 def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``matched`` and the typed fields of each log line; all fields are NULL when the
     line does not match. Input columns pass through."""
-    value = F.col(value_col)
-    base = _fast_packed(lines, value)
-    matched, g = _groups(value, F.col("_fast"))
-    tmp = base.select(*[F.col(c) for c in lines.columns], matched.alias("__m"),
-                      *[col.alias(f"__g{i}") for i, col in enumerate(g, start=1)])
-    m = F.col("__m")
-    gi = [F.col(f"__g{i}") for i in range(1, 10)]
-    return tmp.select(
+    # A one-element explode has Spark match and split each line once. Otherwise it would do so
+    # again for every field, and in filters on them that it moves down to the scan.
+    split_lines = lines.select("*", F.explode(F.array(_groups(F.col(value_col)))).alias("_groups"))
+    ip, client, user, log_time, request, status, size, referer, agent = (F.get("_groups", F.lit(i)) for i in range(1, 10))
+    return split_lines.select(
         *[F.col(c) for c in lines.columns],
-        m.alias("matched"),
-        F.when(m, F.nullif(gi[0], F.lit(""))).alias("ip"),
-        gi[1].alias("client"),
-        gi[2].alias("user"),
-        F.when(m, F.try_to_timestamp(gi[3], F.lit(LOG_TIME_FORMAT))).alias("log_ts"),
-        gi[4].alias("request"),
-        gi[5].cast("int").alias("status"),
-        F.when(gi[6].rlike("^[0-9]+$"), gi[6].try_cast("bigint")).alias("bytes"),
-        gi[7].alias("referer"),
-        gi[8].alias("agent"),
+        agent.isNotNull().alias("matched"),
+        F.nullif(ip, F.lit("")).alias("ip"),
+        client.alias("client"),
+        user.alias("user"),
+        F.try_to_timestamp(log_time, F.lit(LOG_TIME_FORMAT)).alias("log_ts"),
+        request.alias("request"),
+        status.cast("int").alias("status"),
+        F.when(size.rlike("^[0-9]+$"), size.try_cast("bigint")).alias("bytes"),
+        referer.alias("referer"),
+        agent.alias("agent"),
     )
 
 

@@ -60,6 +60,20 @@ def test_log_fields(spark):
         ["Mozilla/5.0", "[error]", "[error]"]
 
 
+def test_log_lines_that_hold_the_separator(spark):
+    # made-up log lines for the test; some hold the character that parts the fields inside the parser
+    good = '1.2.3.4 - bob [14/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 12 "-" "curl\u0001/8.0"'
+    lines = [good, good, good[len("1.2.3.4"):], good + " trailing", "\u0001" + "\u0001".join("abcdefghi"), "\u0001", "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "seq bigint, value string")
+    rows = parse_access_log(df).orderBy("seq").collect()
+    assert [r.matched for r in rows] == [True] * 3 + [False] * 5
+    assert [r.value for r in rows] == lines
+    assert [r.ip for r in rows[:3]] == ["1.2.3.4", "1.2.3.4", None]
+    assert {(r.client, r.user, r.request, r.status, r.bytes, r.referer, r.agent) for r in rows[:3]} == \
+        {("-", "bob", "GET /a HTTP/1.1", 200, 12, "-", "curl\u0001/8.0")}
+    assert all(x is None for r in rows[3:] for x in r[3:])
+
+
 def test_dense_rank_ties(spark):
     df = spark.createDataFrame([(1, i, p) for i, p in enumerate([9, 9, 8, 7, 7, 6])],
                                "g int, id int, price int")

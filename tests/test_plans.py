@@ -32,3 +32,8 @@ def test_status_filter_and_pruning_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,COMPLETE)" in plan \
         or "EqualTo(order_status,COMPLETE)" in plan
     assert "ReadSchema: struct<order_id:bigint,order_date:string,order_status:string>" in plan
+
+
+def test_log_lines_are_split_once(spark, sf001):
+    plan = _plan(weblogs.parse_access_log(spark, sf001))
+    assert plan.count("split(") == 1
