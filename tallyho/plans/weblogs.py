top_viewed_products: cast product ids only where a page has one

Symptom: top_viewed_products took 55.8 CPU seconds for 1.7 million log lines, nearly all of them before the first shuffle.
Evidence: Pages of other kinds gave an empty text that was cast to a number. Such a cast fails, and in local trials most of the time beyond reading the log went into it.
Fix: The empty text becomes null before the cast. Odd pages, such as a product id followed by letters, are left out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 175 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 58 -> 10 s, peak JVM execution memory of a task 79 -> 79 MB; at 6 GB of input CPU 3904 -> 664 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 112 -> 21 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 1 GB of input CPU 685 -> 165 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 55 -> 9 s, peak JVM execution memory of a task 79 -> 79 MB.

@@ -266,9 +266,10 @@ def product_views(logs: DataFrame) -> DataFrame:
     """Successful (2xx) requests of product pages as ``seq, day, product_id``."""
     p = parsed_log(logs).where(F.col("matched") & F.col("status").between(200, 299))
     url = strict_url(F.col("matched"), F.col("request"))
+    digits = F.regexp_extract("url", r"\A/product/([0-9]+)\z", 1)
+    # other pages give an empty text, and a cast that fails costs many times more than one of null
     return (p.select("seq", utc_date(F.col("arrival_ts")).alias("day"), url.alias("url"))
-            .select("seq", "day", F.regexp_extract("url", r"\A/product/([0-9]+)\z", 1)
-                    .try_cast("bigint").alias("product_id"))
+            .select("seq", "day", F.nullif(digits, F.lit("")).try_cast("bigint").alias("product_id"))
             .where(F.col("product_id").isNotNull()))
 
 

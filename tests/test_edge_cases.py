@@ -74,6 +74,16 @@ def test_log_lines_that_hold_the_separator(spark):
     assert all(x is None for r in rows[3:] for x in r[3:])
 
 
+def test_product_views_of_odd_pages(spark):
+    # made-up log lines for the test
+    pages = ["/product/12", "/product/007", "/product/", "/product/1x", "/product/1/reviews", "/", "", "/product/99999999999999999999"]
+    line = '1.2.3.4 - - [14/Mar/2026:10:00:00 +0000] "GET {} HTTP/1.1" 200 1 "-" "-"'
+    lines = [*map(line.format, pages), line.format("/product/12"), "/product/12", None]
+    df = spark.createDataFrame([(i, dt.datetime(2026, 3, 14), v) for i, v in enumerate(lines)],
+                               "seq bigint, arrival_ts timestamp, value string")
+    assert sorted((r.seq, r.product_id) for r in weblogs.product_views(df).collect()) == [(0, 12), (1, 7), (8, 12)]
+
+
 def test_dense_rank_ties(spark):
     df = spark.createDataFrame([(1, i, p) for i, p in enumerate([9, 9, 8, 7, 7, 6])],
                                "g int, id int, price int")

@@ -37,3 +37,9 @@ def test_status_filter_and_pruning_reach_the_scan(spark, sf001):
 def test_log_lines_are_split_once(spark, sf001):
     plan = _plan(weblogs.parse_access_log(spark, sf001))
     assert plan.count("split(") == 1
+
+
+def test_only_product_ids_are_cast(spark, sf001):
+    plan = _plan(weblogs.top_viewed_products(spark, sf001))
+    assert "else isnotnull(try_cast(regexp_extract(" in plan
+    assert "AND isnotnull(try_cast(regexp_extract(" not in plan
