@@ -6,6 +6,7 @@ import pytest
 
 from tallyho.llm.queries import repeated_passages_removed
 from tallyho.llm.repeated_passages import remove_repeated_passages
+from tallyho.llm.scratch import Scratch
 
 
 def plain(texts, length):
@@ -71,3 +72,14 @@ def test_short_passages_of_many_words_go_from_the_text(spark, tmp_path):
     for i in (4, 5, 9, 10):
         assert left[i] == texts[i]
     assert left[8] == "" and left[None] == texts[-1]
+
+
+def test_windows_carry_how_often_their_run_occurs(make_docs, monkeypatch):
+    plans = []
+    store = Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, df: plans.append((df.columns, df._jdf.queryExecution().optimizedPlan().toString())) or store(self, df))
+    texts = ["a" * 300, "b" + "a" * 300, None, "", "word " * 100]
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeated_passages(make_docs(texts), length=64).collect()}
+    assert got == {0: b"", 1: b"b", 2: b"", 3: b"", 4: b""}
+    [kinds] = [plan for columns, plan in plans if "shared" in columns]
+    assert kinds.count("Join ") == 1 and "run_id" not in kinds.split("Relation")[0]
